@@ -13,7 +13,7 @@ from hearthgrid.sources.tables import Fleet
 DEFAULT_VIEWS = ["electrical"]
 
 
-def _lineage_sql() -> str:
+def lineage_values_sql() -> str:
     """(class, ancestor, depth) rows for every class the vocabulary names."""
     names = sorted(set(rules.CLASS_PARENT) | set(rules.CLASS_PARENT.values()))
     rows = [(c, a, d) for c in names for a, d in rules.strict_ancestors(c)]
@@ -27,7 +27,7 @@ anc AS (
   SELECT tenant_id, home_id, node_id, class, 0 AS depth FROM t
   UNION ALL
   SELECT t.tenant_id, t.home_id, t.node_id, l.ancestor, l.depth
-  FROM t JOIN {_lineage_sql().replace('AS t(', 'AS l(')} ON l.class = t.class
+  FROM t JOIN {lineage_values_sql().replace('AS t(', 'AS l(')} ON l.class = t.class
   UNION ALL
   SELECT tenant_id, home_id, node_id, 'Circuit', 1 FROM t
   WHERE starts_with(class, 'Circuit') AND class <> 'Circuit')
