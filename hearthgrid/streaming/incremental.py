@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from hearthgrid import HK
 from hearthgrid.session import storage_root
-from hearthgrid.sources.snapshots import current_snapshot_path, read_current, write_snapshot
+from hearthgrid.sources import fs
+from hearthgrid.sources.snapshots import committed_runs, has_commit, read_current, write_snapshot
 
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -35,22 +36,6 @@ def stream_folder(spark: SparkSession, job: str, source: str) -> str:
     return f"{storage_root(spark)}/streams/{job}/{digest}"
 
 
-def _has_commit(spark: SparkSession, table: str, run_id: str) -> bool:
-    try:
-        log = spark.read.schema("run_id string").json(f"{table}/_commits")
-        return not log.filter(F.col("run_id") == run_id).isEmpty()
-    except Exception:  # no commit log yet
-        return False
-
-
-def _store_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
-    except Exception:  # nothing stored yet
-        return False
-
-
 class HomeRecompute:
     """The ``foreachBatch`` function of one incremental job."""
 
@@ -72,11 +57,10 @@ class HomeRecompute:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         run_id = f"batch-{batch_id:012d}"
-        if _has_commit(spark, self.results, run_id):
+        if has_commit(spark, self.results, run_id):
             return
         events = self.select(batch)
-        has_store = _store_exists(spark, self.store)
-        if has_store:
+        if fs.exists(spark, self.store):
             seen = spark.read.parquet(self.store).select("event_id")
             events = events.join(seen, "event_id", "left_anti")
         events = events.dropDuplicates(["event_id"])
@@ -86,30 +70,22 @@ class HomeRecompute:
                    .select(*HK).distinct())
         home_log = stored.join(touched, list(HK), "left_semi")
         fresh = self.recompute(home_log, touched)
-        try:
-            current_snapshot_path(spark, self.results)
+        if committed_runs(spark, self.results):
             previous = read_current(spark, self.results)
-        except Exception:  # first batch: nothing committed yet
+        else:
             previous = spark.createDataFrame([], self.result_schema)
         kept = previous.join(touched, list(HK), "left_anti")
         write_snapshot(kept.unionByName(fresh.select(*previous.columns)), self.results,
                        run_id=run_id)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.isFile(hpath)
-
-
 def event_stream(spark: SparkSession, source: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over a folder of Parquet event files, or over one file."""
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, source):
+    if fs.is_file(spark, source):
         # A one-file glob: the file source treats a plain path as the
         # folder to list, and a glob as the set of files to read.
         source = f"{source[:-1]}[{source[-1]}]"
@@ -129,7 +105,6 @@ def run_available(spark: SparkSession, source: str, schema: str, job: str,
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
+    if committed_runs(spark, handler.results):
         return read_current(spark, handler.results)
-    except Exception:  # the source held no events at all
-        return spark.createDataFrame([], result_schema)
+    return spark.createDataFrame([], result_schema)

@@ -17,6 +17,7 @@ from hearthgrid import HK
 from hearthgrid.operators import compliance as C
 from hearthgrid.operators import events as E
 from hearthgrid.operators.roles import route_alerts as route
+from hearthgrid.sources import fs
 from hearthgrid.streaming.incremental import event_stream, run_available, stream_folder
 
 HOME_EVENTS_SCHEMA = (
@@ -102,7 +103,6 @@ def route_alerts_stream(spark: SparkSession, source: str, role_assignments: Data
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
+    if fs.exists(spark, sink):
         return spark.read.parquet(sink).drop("batch")
-    except Exception:  # the source held no alerts
-        return spark.createDataFrame([], ROUTED_SCHEMA)
+    return spark.createDataFrame([], ROUTED_SCHEMA)
