@@ -24,6 +24,7 @@ def save_events(home_events: DataFrame) -> DataFrame:
 def latest_designs(saves: DataFrame) -> DataFrame:
     """The last save per home: highest version, then latest ts, then
     highest event_id."""
+    # A null version ranks below every version.
     order = F.struct("version", "ts", "event_id")
     best = F.max_by(F.struct("version", "ts", "event_id", "user_id", "payload"), order)
     return (saves.groupBy(*HK).agg(best.alias("s"))

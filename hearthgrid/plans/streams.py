@@ -38,8 +38,8 @@ m AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL
 b AS (SELECT *, sum(nb) OVER (PARTITION BY tenant_id, home_id ORDER BY ts, event_id
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst FROM m)
 SELECT tenant_id, home_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_edits,
-       arg_max(event_id, (ts, event_id)) AS last_event_id,
-       arg_max(payload, (ts, event_id)) AS last_payload
+       arg_max({'v': event_id}, (ts, event_id)).v AS last_event_id,
+       arg_max({'v': payload}, (ts, event_id)).v AS last_payload
 FROM b GROUP BY tenant_id, home_id, burst
 """
 
