@@ -71,3 +71,43 @@ def test_turtle_round_trip_and_hand_written_file(spark, sf0001, tmp_path):
                     ("urn:home:h1/s1", "urn:v#surface", "12.5",
                      "http://www.w3.org/2001/XMLSchema#decimal", None)}
     assert [r.path.endswith("t1/h2/abox.ttl") for r in rejects.collect()] == [True]
+
+
+def test_bundles_validate_and_reject(spark, sf0001, tmp_path):
+    import datetime as dt
+    import zipfile
+
+    from hearthgrid.sources import bundles as B
+
+    homes = spark.read.parquet(f"{sf0001}/homes.parquet")
+    nodes = spark.read.parquet(f"{sf0001}/nodes.parquet")
+    links = spark.read.parquet(f"{sf0001}/links.parquet")
+    ra = spark.read.parquet(f"{sf0001}/role_assignments.parquet")
+    quotas = spark.read.parquet(f"{sf0001}/tier_quotas.parquet")
+    at = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    written = B.export_bundles(homes, nodes, links, ra, str(tmp_path), at).collect()
+    assert len(written) == homes.select(*HK).distinct().count()
+    one = tmp_path / written[0].path
+    tampered = tmp_path / "tx" / "tampered.zip"
+    tampered.parent.mkdir()
+    with zipfile.ZipFile(one) as src, zipfile.ZipFile(tampered, "w") as dst:
+        for info in src.infolist():
+            data = src.read(info)
+            if info.filename == "manifest.json":
+                data = data.replace(b'"aboxVersion":"1.2.0"', b'"aboxVersion":"1.10.0"')
+            dst.writestr(info.filename, data)
+    (tmp_path / "tx" / "junk.zip").write_bytes(b"not an archive")  # made-up broken upload
+    unsafe = tmp_path / "tx" / "unsafe.zip"
+    with zipfile.ZipFile(unsafe, "w") as z:  # made-up archive escaping its folder
+        z.writestr("../evil.txt", "x")
+    members, rejects = B.unpack(spark, str(tmp_path))
+    verdicts = {r.bundle_path.rsplit("/", 1)[-1]: r for r in
+                B.validate_bundles(members, rejects, quotas).collect()}
+    assert not verdicts["junk.zip"].valid and not verdicts["unsafe.zip"].valid
+    assert verdicts["unsafe.zip"].failed == ["unsafe member path"]
+    t = verdicts["tampered.zip"]
+    assert not t.valid and t.failed == ["checksum_ok"] and t.version_ok
+    originals = [r for k, r in verdicts.items() if k not in ("junk.zip", "unsafe.zip",
+                                                              "tampered.zip")]
+    bad = [r for r in originals if not (r.checksum_ok and r.has_manifest and r.documents_parse)]
+    assert bad == []
