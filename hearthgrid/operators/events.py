@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthgrid import HK
+from hearthgrid.session import storage_root
 
 DEFAULT_EDIT_GAP = _dt.timedelta(milliseconds=500)
 DEFAULT_LOCK_TIMEOUT = _dt.timedelta(minutes=30)
@@ -27,15 +28,34 @@ def events_of(home_events: DataFrame, kind: str, *cols: str) -> DataFrame:
 
 def debounce_edits(edits: DataFrame, gap: _dt.timedelta = DEFAULT_EDIT_GAP) -> DataFrame:
     """One row per burst of edits in a home. A burst ends when the next edit
-    is more than ``gap`` later; edits exactly ``gap`` apart stay together."""
+    is more than ``gap`` later; edits exactly ``gap`` apart stay together.
+
+    Edits are range-partitioned on home and time, so a home with a large
+    share of all edits is split over many tasks. Each piece looks back
+    within itself; its first edit takes the previous piece's last time,
+    and the burst an edit belongs to is the latest burst start so far,
+    carried from earlier pieces through a small per-piece table."""
     micros = int(gap / _dt.timedelta(microseconds=1))
-    w = Window.partitionBy(*HK).orderBy("ts", "event_id")
-    prev = F.lag("ts").over(w)
-    starts = F.when(prev.isNull() | ((F.unix_micros("ts") - F.unix_micros(prev)) > micros), 1) \
-        .otherwise(0)
-    bursts = (edits.withColumn("new_burst", starts)
-              .withColumn("burst", F.sum("new_burst").over(
-                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    storage_root(edits.sparkSession)
+    pieces = (edits.select(*HK, "event_id", "ts", "payload")
+              .repartitionByRange(*HK, "ts", "event_id")
+              .withColumn("_piece", F.spark_partition_id())
+              .checkpoint())
+    in_piece = Window.partitionBy("_piece", *HK).orderBy("ts", "event_id")
+    earlier = Window.partitionBy(*HK).orderBy("_piece")
+    last_ts = (pieces.groupBy("_piece", *HK).agg(F.max("ts").alias("_last"))
+               .select("_piece", *HK, F.lag("_last").over(earlier).alias("_carry_ts")))
+    prev = F.coalesce(F.lag("ts").over(in_piece), F.col("_carry_ts"))
+    starts = prev.isNull() | ((F.unix_micros("ts") - F.unix_micros(prev)) > micros)
+    flagged = (pieces.join(last_ts, ["_piece", *HK])
+               .withColumn("_start", F.when(starts, F.col("ts"))))
+    carried = (flagged.groupBy("_piece", *HK).agg(F.max("_start").alias("_piece_start"))
+               .select("_piece", *HK, F.max("_piece_start").over(
+                   earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_start")))
+    upto = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bursts = (flagged.join(carried, ["_piece", *HK])
+              .withColumn("burst", F.coalesce(F.max("_start").over(upto),
+                                              F.col("_carry_start"))))
     last = F.max_by(F.struct("event_id", "payload"), F.struct("ts", "event_id"))
     return (bursts.groupBy(*HK, "burst")
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
