@@ -145,8 +145,8 @@ def scan_jsonld(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     other values typed literals; nulls give no statement. Documents that
     do not parse are rejected with their path.
     """
-    text = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.jsonld").text(root)
+    text = (spark.read.option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.jsonld").text(root, wholetext=True)
             .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("path")))
     parsed = text.select(
         "path",

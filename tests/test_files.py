@@ -111,3 +111,17 @@ def test_bundles_validate_and_reject(spark, sf0001, tmp_path):
                                                               "tampered.zip")]
     bad = [r for r in originals if not (r.checksum_ok and r.has_manifest and r.documents_parse)]
     assert bad == []
+
+
+def test_multi_line_jsonld_document(spark, tmp_path):
+    import json
+
+    home = tmp_path / "t1" / "H1"
+    home.mkdir(parents=True)
+    # A made-up, pretty-printed home document spread over many lines.
+    doc = {"@id": "urn:home:H1", "@type": "RealEstate", "name": "Maison"}
+    (home / "home.jsonld").write_text(json.dumps(doc, indent=2))
+    statements, rejects = D.scan_jsonld(spark, str(tmp_path))
+    assert rejects.count() == 0
+    rows = {(r.subject, r.object) for r in statements.collect()}
+    assert ("urn:home:H1", "Maison") in rows
