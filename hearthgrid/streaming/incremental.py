@@ -22,7 +22,6 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthgrid import HK
 from hearthgrid.session import storage_root
