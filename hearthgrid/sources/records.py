@@ -32,9 +32,9 @@ RECORD_SCHEMAS = {
         "created_by string, description string",
         ["tenant_id", "home_id"]),
     "design": (
-        "tenant_id string, home_id string, version bigint, saved_at timestamp, "
-        "saved_by string, locked_by string",
-        ["tenant_id", "home_id", "version"]),
+        "tenant_id string, home_id string, design_version bigint, saved_at timestamp, "
+        "saved_by string",
+        ["tenant_id", "home_id", "design_version"]),
 }
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"

@@ -18,6 +18,17 @@ def test_home_and_catalogue_records_round_trip(spark, sf0001, odd, tmp_path):
             assert spark_rows(records) == spark_rows(df.select(*records.columns))
 
 
+def test_design_records_round_trip(spark, sf0001, tmp_path):
+    events = spark.read.parquet(f"{sf0001}/home_events.parquet")
+    saves = (events.filter("kind = 'save'")
+             .selectExpr("tenant_id", "home_id", "version AS design_version",
+                         "ts AS saved_at", "user_id AS saved_by").distinct())
+    R.export_records(saves, "design", str(tmp_path / "design"))
+    records, rejects = R.scan_records(spark, str(tmp_path / "design"), "design")
+    assert rejects.count() == 0
+    assert spark_rows(records) == spark_rows(saves)
+
+
 def test_broken_lines_and_missing_keys(spark, tmp_path):
     # Made-up export lines: one good, one cut, one without its key.
     (tmp_path / "part-0.json").write_text("\n".join([
