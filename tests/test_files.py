@@ -125,3 +125,15 @@ def test_multi_line_jsonld_document(spark, tmp_path):
     assert rejects.count() == 0
     rows = {(r.subject, r.object) for r in statements.collect()}
     assert ("urn:home:H1", "Maison") in rows
+
+
+def test_turtle_export_writes_each_statement_once(spark, sf0001, tmp_path):
+    nodes = spark.read.parquet(f"{sf0001}/nodes.parquet")
+    links = spark.read.parquet(f"{sf0001}/links.parquet")
+    repeated = G.graph_triples(nodes, links.unionByName(links), distinct=False)
+    G.export_turtle(repeated, str(tmp_path)).count()
+    back, _ = G.scan_turtle(spark, str(tmp_path))
+    cols = [*HK, "subject", "predicate", "object", "object_kind", "datatype"]
+    assert back.count() == G.graph_triples(nodes, links).count()
+    assert spark_rows(back.select(*cols)) == spark_rows(G.graph_triples(nodes, links)
+                                                        .select(*cols))
