@@ -74,54 +74,60 @@ def audit_lock_sessions(lock_events: DataFrame,
     """Edit sessions rebuilt from each home's lock log, ending by release,
     cancel or going stale; sessions still held end 'open'.
 
-    The state machine is sequential within a home, so it runs per home in
-    pandas (``applyInPandas``); homes are spread over all tasks.
+    The state machine is sequential within a home. Events are hashed to
+    tasks by home and sorted by home and time inside each task; the state
+    machine then streams over the sorted Arrow batches (``mapInPandas``),
+    carrying its state from batch to batch and starting afresh at each
+    new home, so a task holds one batch at a time however long a home's
+    log is.
     """
     limit = pd.Timedelta(timeout)
+    cols = ["tenant_id", "home_id", "user_id", "start_ts", "end_ts", "end_reason",
+            "n_saves", "n_conflicts"]
 
     # Defined here so that it is shipped to executors by value.
-    def _lock_sessions_of_home(pdf: pd.DataFrame, timeout: pd.Timedelta) -> pd.DataFrame:
-        """The lock state machine over one home's events, in time order."""
-        pdf = pdf.sort_values(["ts", "event_id"], kind="mergesort")
-        out = []
-        holder = start = last = None
+    def sessions(batches):
+        key = holder = start = last = None
         saves = conflicts = 0
 
-        def close(end, reason):
-            out.append((holder, start, end, reason, saves, conflicts))
-
-        for ts, user, action in zip(pdf["ts"], pdf["user_id"], pdf["action"]):
-            if holder is not None and ts - last > timeout:
-                close(last + timeout, "stale")
-                holder = None
-            if holder is None:
-                if action == "lock":
-                    holder, start, last, saves, conflicts = user, ts, ts, 0, 0
-                continue
-            if user != holder:
-                conflicts += 1
-                continue
-            last = ts
-            if action == "save_keep":
-                saves += 1
-            elif action == "save_release":
-                saves += 1
-                close(ts, "release")
-                holder = None
-            elif action == "cancel":
-                close(ts, "cancel")
-                holder = None
+        def frame(rows):
+            out = pd.DataFrame(rows, columns=cols)
+            out["start_ts"] = pd.to_datetime(out["start_ts"], utc=True)
+            out["end_ts"] = pd.to_datetime(out["end_ts"], utc=True)
+            return out.astype({"n_saves": "int64", "n_conflicts": "int64"})
+
+        for pdf in batches:
+            rows = []
+            for tenant, home, ts, user, action in zip(pdf["tenant_id"], pdf["home_id"],
+                                                      pdf["ts"], pdf["user_id"],
+                                                      pdf["action"]):
+                if (tenant, home) != key:
+                    if holder is not None:
+                        rows.append((*key, holder, start, None, "open", saves, conflicts))
+                    key, holder = (tenant, home), None
+                if holder is not None and ts - last > limit:
+                    rows.append((*key, holder, start, last + limit, "stale", saves, conflicts))
+                    holder = None
+                if holder is None:
+                    if action == "lock":
+                        holder, start, last, saves, conflicts = user, ts, ts, 0, 0
+                    continue
+                if user != holder:
+                    conflicts += 1
+                    continue
+                last = ts
+                if action == "save_keep":
+                    saves += 1
+                elif action in ("save_release", "cancel"):
+                    saves += action == "save_release"
+                    reason = "release" if action == "save_release" else "cancel"
+                    rows.append((*key, holder, start, ts, reason, saves, conflicts))
+                    holder = None
+            yield frame(rows)
         if holder is not None:
-            close(None, "open")
-        first = pdf.iloc[0]
-        frame = pd.DataFrame(out, columns=["user_id", "start_ts", "end_ts", "end_reason",
-                                           "n_saves", "n_conflicts"])
-        frame.insert(0, "home_id", first["home_id"])
-        frame.insert(0, "tenant_id", first["tenant_id"])
-        frame["end_ts"] = pd.to_datetime(frame["end_ts"], utc=True)
-        frame["start_ts"] = pd.to_datetime(frame["start_ts"], utc=True)
-        return frame.astype({"n_saves": "int64", "n_conflicts": "int64"})
+            yield frame([(*key, holder, start, None, "open", saves, conflicts)])
 
     events = lock_events.select(*HK, "event_id", "ts", "user_id", "action")
-    return events.groupBy(*HK).applyInPandas(
-        lambda pdf: _lock_sessions_of_home(pdf, limit), LOCK_SESSION_SCHEMA)
+    return (events.repartition(*HK)
+            .sortWithinPartitions(*HK, "ts", "event_id")
+            .mapInPandas(sessions, LOCK_SESSION_SCHEMA))
