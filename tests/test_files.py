@@ -137,3 +137,21 @@ def test_turtle_export_writes_each_statement_once(spark, sf0001, tmp_path):
     assert back.count() == G.graph_triples(nodes, links).count()
     assert spark_rows(back.select(*cols)) == spark_rows(G.graph_triples(nodes, links)
                                                         .select(*cols))
+
+
+def test_rewrite_accepts_same_bytes_and_refuses_others(spark, tmp_path):
+    import pytest
+
+    from hearthgrid.sources.files import write_files
+
+    files = spark.createDataFrame([("a/x.txt", "one"), ("b/y.txt", "two")],
+                                  "path string, content string")
+    first = {r.path: r.bytes for r in write_files(files, str(tmp_path)).collect()}
+    # A retried task writes the same rows again: the files are accepted.
+    again = {r.path: r.bytes for r in write_files(files, str(tmp_path)).collect()}
+    assert first == again == {"a/x.txt": 3, "b/y.txt": 3}
+    assert sorted(p.name for p in tmp_path.rglob("*") if p.is_file()) == ["x.txt", "y.txt"]
+    changed = spark.createDataFrame([("a/x.txt", "other")], "path string, content string")
+    with pytest.raises(Exception, match="FileExistsError"):
+        write_files(changed, str(tmp_path)).collect()
+    assert (tmp_path / "a" / "x.txt").read_text() == "one"
