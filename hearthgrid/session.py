@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app: str = "hearthgrid", extra: dict | None = None) -> SparkSession:
-    """Session with adaptive execution, UTC time and Arrow transfer on."""
+    """Session with adaptive execution, UTC time, Arrow transfer and
+    checkpoint cleaning on."""
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -24,6 +25,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Jobs that run every micro-batch checkpoint their inputs; Spark
+        # removes those files once nothing refers to them any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
     )
