@@ -3,10 +3,13 @@ of their rows, and return one row per document, page or query."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthgrid.llm.neardup import near_duplicates
+from hearthgrid.llm.packing import pack
 from hearthgrid.llm.substrings import remove_repeats
 from hearthgrid.sources.tables import read_table
 
@@ -24,3 +27,14 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate component of each document, and whether it is the
     one of its component that stays."""
     return near_duplicates(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as tokens, packed into sequences of 1024."""
+    return pack(read_table(spark, root, "documents").select("doc_id", "text"),
+                tokenizer_path("byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256}, capacity=1024, end_id=2)
+
+
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
