@@ -10,10 +10,27 @@ from pyspark.sql import functions as F
 
 from hearthgrid.llm.neardup import near_duplicates
 from hearthgrid.llm.packing import pack
+from hearthgrid.llm.qualitymodel import score_documents
+from hearthgrid.llm.qualityrules import judge
 from hearthgrid.llm.substrings import remove_repeats
 from hearthgrid.sources.tables import read_table
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality, by its text alone."""
+    return score_documents(read_table(spark, root, "documents").select("doc_id", "text"),
+                           read_table(spark, root, "labels"))
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts they are
+    judged by."""
+    return judge(read_table(spark, root, "documents").select("doc_id", "text", "lang"),
+                 read_table(spark, root, "labels")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "failed_rules")
+
+
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What each document loses when strings of 200 bytes that occur more
     than once in the corpus are cut, and the digest of what it keeps."""
