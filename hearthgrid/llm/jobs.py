@@ -13,6 +13,7 @@ from hearthgrid.llm.packing import pack
 from hearthgrid.llm.qualitymodel import score_documents
 from hearthgrid.llm.qualityrules import judge
 from hearthgrid.llm.substrings import remove_repeats
+from hearthgrid.llm.vectors import nearest
 from hearthgrid.sources.tables import read_table
 
 
@@ -55,3 +56,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every fiftieth vector the five others most like it."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
