@@ -5,17 +5,32 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthgrid.llm.mixing import mix
 from hearthgrid.llm.neardup import near_duplicates
 from hearthgrid.llm.packing import pack
 from hearthgrid.llm.qualitymodel import score_documents
 from hearthgrid.llm.qualityrules import judge
+from hearthgrid.llm.secrets import BASE_RULES, find_secrets
 from hearthgrid.llm.substrings import remove_repeats
 from hearthgrid.llm.vectors import nearest
 from hearthgrid.sources.tables import read_table
 
+#: Branches of the mixing tree and their weights among siblings. Documents
+#: are told apart by length, then language, then source.
+MIX_PATH = {
+    "domain": "case when length(text) >= 10000 then 'long reads' "
+              "when length(text) >= 1000 then 'articles' else 'notes' end",
+    "language": "lang",
+    "origin": "source",
+}
+MIX_WEIGHTS = {
+    ("notes",): 1.0, ("articles",): 6.0, ("long reads",): 3.0,
+    **{(domain, "en"): 3.0 for domain in ("notes", "articles", "long reads")},
+}
+
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is of good quality, by its text alone."""
@@ -62,3 +77,28 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """For every fiftieth vector the five others most like it."""
     vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
     return nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens."""
+    docs = find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda m: m["number"] < len(BASE_RULES))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda m: F.concat_ws(
+            ":", m["kind"], m["start"].cast("string"), m["stop"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda m: m["kind"] == kind)).cast("long")
+
+    counts = [count(rule.kind).alias(f"n_{rule.kind}") for rule in BASE_RULES]
+    return docs.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                       listed(F.col("secrets")).alias("spans"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents a training run of the corpus' size reads, and in
+    which epochs, to meet the weights of domains, languages and sources."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
+    return mix(docs, MIX_PATH, MIX_WEIGHTS, budget=1.0, most_epochs=4).select(
+        "doc_id", "epoch", *MIX_PATH, F.octet_length("text").alias("n_bytes"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthgrid.session import run_folder
@@ -46,3 +48,10 @@ def in_filter(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def row_key(*columns: str) -> Column:
     """64-bit key of a row's identifying columns."""
     return F.xxhash64(*columns)
+
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of a few given rows, made without Python workers."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
