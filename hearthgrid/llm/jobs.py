@@ -16,6 +16,8 @@ from hearthgrid.llm.qualityrules import judge
 from hearthgrid.llm.secrets import BASE_RULES, find_secrets
 from hearthgrid.llm.substrings import remove_repeats
 from hearthgrid.llm.vectors import nearest
+from hearthgrid.llm.webarchive import read_archives, write_archives
+from hearthgrid.session import run_folder
 from hearthgrid.sources.tables import read_table
 
 #: Branches of the mixing tree and their weights among siblings. Documents
@@ -102,3 +104,17 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
     return mix(docs, MIX_PATH, MIX_WEIGHTS, budget=1.0, most_epochs=4).select(
         "doc_id", "epoch", *MIX_PATH, F.octet_length("text").alias("n_bytes"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all pages to web archives, reads these back, and returns what
+    each page's record holds."""
+    path = f"{run_folder(spark, 'webarchive')}/archives"
+    write_archives(read_table(spark, root, "pages"), path)
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, "<urn:page:(.*)>", 1).try_cast("long")
+
+    return read_archives(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        F.col("kind").alias("record_type"), page("refers_to").alias("refers_to"), "complete")
