@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthgrid.llm.maintext import main_text
 from hearthgrid.llm.mixing import mix
 from hearthgrid.llm.neardup import near_duplicates
 from hearthgrid.llm.packing import pack
@@ -118,3 +119,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_archives(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
         F.col("kind").alias("record_type"), page("refers_to").alias("refers_to"), "complete")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text(read_table(spark, root, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))

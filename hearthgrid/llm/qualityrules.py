@@ -90,9 +90,10 @@ def learn_cutoffs(stats: DataFrame, labels: DataFrame, stratum: str, risk: float
 
 
 def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.05, confidence: float = 0.95,
-          stratum: str = "lang", text: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, its text statistics,
-    ``base_failed``, ``failed_rules`` and ``kept``.
+          stratum: str = "lang", text: str = "text", carry: str | None = None) -> DataFrame:
+    """One row per document: ``doc_id``, ``stratum``, its text statistics,
+    ``base_failed``, ``failed_rules`` and ``kept``, and the column
+    ``carry``, such as a struct of the whole row.
 
     Fixed rules reject texts with fewer than 10 words, or with more than a
     fifth of their words in repeated 5-word windows. The learned rules
@@ -109,6 +110,8 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.05, confidence: fl
         table = F.create_map(*(F.lit(x) for pair in sorted(cutoffs[rule].items()) for x in pair))
         return F.when(_step(rule) > F.try_element_at(table, F.col(stratum)), F.lit(rule))
 
+    if carry:  # read again rather than written with the statistics
+        stats = with_stats(docs, text, ("doc_id", stratum, carry))
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (stats.withColumn("base_failed", base)
             .withColumn("failed_rules", F.array_compact(F.array(*(fails(r) for r in RULES))))
