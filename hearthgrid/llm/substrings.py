@@ -36,6 +36,8 @@ from hearthgrid.llm.words import _BASE, _BASE_INVERSE, _BYTE_VALUES, mixed, text
 ANCHOR = 50
 #: Most bytes of one anchor's blocks in a part.
 PART_BYTES = 16 << 20
+#: Bytes after which a shard ends with its last anchor.
+SHARD_BYTES = 2 << 20
 _SLICE = 512 << 10
 
 _BLOCKS = "doc long, start long, windows int, anchor long, block long, known boolean"
@@ -285,7 +287,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text") -> Da
         # Rows come sorted by anchor and pair; a shard ends between groups.
         for batch in batches:
             for r in batch.to_pylist():
-                if size > PART_BYTES // 4 and (r["anchor"], r["low"], r["high"]) != (
+                if size > SHARD_BYTES and (r["anchor"], r["low"], r["high"]) != (
                         held[-1]["anchor"], held[-1]["low"], held[-1]["high"]):
                     yield flush(held)
                     held, size = [], 0
