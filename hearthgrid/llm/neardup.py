@@ -143,47 +143,53 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, shingle: int
                        .join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi"),
                        "neardup-shingles")
 
-    def neighbours(rows: DataFrame, turn: int) -> DataFrame:
+    def neighbours(rows: DataFrame, turn: int, *columns: str) -> DataFrame:
+        """``columns`` of the member before each one in its bucket."""
         bits = 16 * turn
         order = F.shiftleft("order", bits).bitwiseOR(F.shiftrightunsigned("order", 64 - bits)) \
             if bits else F.col("order")
         side = Window.partitionBy("bucket").orderBy(order, "node")
-        return rows.withColumn("before", F.lag("node").over(side)).where("before is not null")
+        return rows.withColumns({f"{c}_before": F.lag(c).over(side) for c in columns}) \
+            .where("node_before is not null")
 
     def pairs(left: str, rows: DataFrame) -> DataFrame:
         return rows.select(F.least(left, "node").alias("a"), F.greatest(left, "node").alias("b")) \
             .where("a <> b")
 
     def confirmed(candidates: DataFrame) -> DataFrame:
-        one = shingles.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-        two = shingles.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+        # Only sets that some pair asks for are shuffled. The pairs are
+        # written, so that Spark knows whether they are few.
+        candidates = written(candidates.distinct(), "neardup-pairs")
+        asked = candidates.select(F.explode(F.array("a", "b")).alias("id"))
+        sets = shingles.join(asked, "id", "left_semi")
+        one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
+        two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
         both = F.size(F.array_intersect("x", "y"))
-        return (candidates.distinct().join(one, "a").join(two, "b")
-                .where(100 * both >= similarity_percent * (F.size("x") + F.size("y") - both))
-                .select("a", "b"))
+        return written(candidates.join(one, "a").join(two, "b")
+                       .where(100 * both >= similarity_percent * (F.size("x") + F.size("y") - both))
+                       .select("a", "b"), "neardup-links")
 
-    links = written(confirmed(pairs("least", members).unionByName(
-        pairs("before", neighbours(members, 0)))), "neardup-links")
-    found = components(links)
+    found = components(confirmed(pairs("least", members).unionByName(
+        pairs("node_before", neighbours(members, 0, "node")))))
     turn = quiet = 0
     while quiet < 2:
         turn += 1
+        # Components only grow, so a bucket with one is done with.
         placed = members.join(found, "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
-        open_ = (placed.groupBy("bucket").agg(F.min("component").alias("low"),
-                                              F.max("component").alias("high"))
-                 .where("low <> high").select("bucket"))
-        rows = neighbours(placed.join(open_, "bucket", "left_semi"), turn % ORDERS)
-        other = found.select(F.col("node").alias("before"), F.col("component").alias("beside"))
-        rows = rows.join(other, "before", "left").where(
-            F.coalesce("beside", "before") != F.col("component"))
-        more = written(confirmed(pairs("before", rows)), "neardup-links")
+        several = (placed.groupBy("bucket").agg(F.min("component").alias("low"),
+                                                F.max("component").alias("high"))
+                   .where("low <> high").select("bucket"))
+        open_ = written(placed.join(several, "bucket", "left_semi"), "neardup-open")
+        members = open_.drop("component")
+        more = confirmed(pairs("node_before", neighbours(
+            open_, turn % ORDERS, "node", "component").where("component <> component_before")))
         if more.isEmpty():
             quiet += 1
             continue
         quiet = 0
-        links = links.unionByName(more)
-        found = components(links)
+        found = components(more.unionByName(
+            found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     of_class = (classes.select("set_a", "set_b", F.col("first.id").alias("node"))
                 .join(found, "node", "left")
