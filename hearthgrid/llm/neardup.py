@@ -11,12 +11,12 @@ At similarity 0.75 a pair misses all 40 bands of 5 with probability
 2e-5; at 0.8 with 1e-7.
 
 No bucket is expanded into its pairs. Exact copies collapse first. In each
-bucket every member is compared with the smallest member, and with its
-neighbour when the members are sorted by the next band's values, which
-puts the most similar ones side by side. Candidates are confirmed on the
-full shingle sets and joined into components. Buckets that still hold
-several components are sorted by other values and compared again, until two
-orders in a row add no link.
+bucket every member is compared with the smallest member. Candidates are
+confirmed on the full shingle sets and joined into components. Buckets that
+still hold several components are sorted by the next band's values, which
+puts the most similar members side by side, and neighbours of different
+components are compared. This goes on with other orders until two in a row
+add no link.
 """
 
 from __future__ import annotations
@@ -156,10 +156,17 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, shingle: int
         return rows.select(F.least(left, "node").alias("a"), F.greatest(left, "node").alias("b")) \
             .where("a <> b")
 
+    tested: list[DataFrame] = []
+
     def confirmed(candidates: DataFrame) -> DataFrame:
-        # Only sets that some pair asks for are shuffled. The pairs are
-        # written, so that Spark knows whether they are few.
-        candidates = written(candidates.distinct(), "neardup-pairs")
+        # No pair is compared twice, and only sets that some pair asks for
+        # are shuffled. The pairs are written, so that Spark knows whether
+        # they are few.
+        candidates = candidates.distinct()
+        for before in tested:
+            candidates = candidates.join(before, ["a", "b"], "left_anti")
+        candidates = written(candidates, "neardup-pairs")
+        tested.append(candidates)
         asked = candidates.select(F.explode(F.array("a", "b")).alias("id"))
         sets = shingles.join(asked, "id", "left_semi")
         one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
@@ -169,11 +176,9 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, shingle: int
                        .where(100 * both >= similarity_percent * (F.size("x") + F.size("y") - both))
                        .select("a", "b"), "neardup-links")
 
-    found = components(confirmed(pairs("least", members).unionByName(
-        pairs("node_before", neighbours(members, 0, "node")))))
+    found = components(confirmed(pairs("least", members)))
     turn = quiet = 0
     while quiet < 2:
-        turn += 1
         # Components only grow, so a bucket with one is done with.
         placed = members.join(found, "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
@@ -184,6 +189,7 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, shingle: int
         members = open_.drop("component")
         more = confirmed(pairs("node_before", neighbours(
             open_, turn % ORDERS, "node", "component").where("component <> component_before")))
+        turn += 1
         if more.isEmpty():
             quiet += 1
             continue
