@@ -81,7 +81,8 @@ def audit_lock_sessions(lock_events: DataFrame,
     new home, so a task holds one batch at a time however long a home's
     log is.
     """
-    limit = pd.Timedelta(timeout)
+    # Times are counted in microseconds, which no time zone shifts.
+    limit = timeout // _dt.timedelta(microseconds=1)
     cols = ["tenant_id", "home_id", "user_id", "start_ts", "end_ts", "end_reason",
             "n_saves", "n_conflicts"]
 
@@ -92,9 +93,8 @@ def audit_lock_sessions(lock_events: DataFrame,
 
         def frame(rows):
             out = pd.DataFrame(rows, columns=cols)
-            out["start_ts"] = pd.to_datetime(out["start_ts"], utc=True)
-            out["end_ts"] = pd.to_datetime(out["end_ts"], utc=True)
-            return out.astype({"n_saves": "int64", "n_conflicts": "int64"})
+            return out.astype({"start_ts": "Int64", "end_ts": "Int64",
+                               "n_saves": "int64", "n_conflicts": "int64"})
 
         for pdf in batches:
             rows = []
@@ -127,7 +127,8 @@ def audit_lock_sessions(lock_events: DataFrame,
         if holder is not None:
             yield frame([(*key, holder, start, None, "open", saves, conflicts)])
 
-    events = lock_events.select(*HK, "event_id", "ts", "user_id", "action")
+    events = lock_events.select(*HK, "event_id", F.unix_micros("ts").alias("ts"), "user_id", "action")
     return (events.repartition(*HK)
             .sortWithinPartitions(*HK, "ts", "event_id")
-            .mapInPandas(sessions, LOCK_SESSION_SCHEMA))
+            .mapInPandas(sessions, LOCK_SESSION_SCHEMA.replace("_ts timestamp", "_ts bigint"))
+            .withColumns({c: F.timestamp_micros(c) for c in ("start_ts", "end_ts")}))

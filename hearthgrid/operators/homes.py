@@ -27,10 +27,12 @@ def owner_sub(col: Column) -> Column:
 
 
 def home_name(name: Column, street: Column, number: Column, hid: Column) -> Column:
-    """Given name, else trimmed street and number, else the ID."""
-    joined = F.concat(F.coalesce(street, F.lit("")), F.lit(" "), F.coalesce(number, F.lit("")))
-    fallback = F.regexp_replace(joined, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
-    return F.coalesce(F.nullif(name, F.lit("")), F.nullif(fallback, F.lit("")), hid)
+    """Given name, else street and number when both are present, else the ID."""
+    def trimmed(c: Column) -> Column:
+        return F.nullif(F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", ""), F.lit(""))
+
+    fallback = F.concat(trimmed(street), F.lit(" "), trimmed(number))
+    return F.coalesce(F.nullif(name, F.lit("")), fallback, hid)
 
 
 def build_homes(requests: DataFrame, now: _dt.datetime) -> DataFrame:

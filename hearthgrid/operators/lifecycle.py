@@ -61,10 +61,11 @@ def rewrite_iri(value: Column, old_id: Column, new_id: Column) -> Column:
 def correct_addresses(homes: DataFrame, fixes: DataFrame, now: _dt.datetime) -> DataFrame:
     """Applies address corrections (HK plus new country, postal_code,
     street_name, street_number). A draft home is re-keyed in place; an
-    active home is archived and a new draft created under the new ID.
-    Returns (tenant_id, old_home_id, home_id, creation_status, action)."""
+    active home is archived and a new draft created under the new ID; an
+    archived home stays as it is. Returns (tenant_id, old_home_id, home_id, creation_status, action)."""
     ts = F.lit(now).cast("timestamp")
-    target = homes.select(*HK, "creation_status").distinct().join(fixes, list(HK))
+    target = homes.select(*HK, "creation_status").distinct().where(
+        "creation_status in ('draft', 'active')").join(fixes, list(HK))
     requests = target.select(
         F.concat_ws("|", "tenant_id", "home_id").alias("request_id"), "tenant_id",
         F.col("home_id").alias("old_home_id"), "creation_status",

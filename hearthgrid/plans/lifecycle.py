@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,9 @@ def localize_labels(spark: SparkSession, root: str) -> DataFrame:
 def changed_homes(spark: SparkSession, root: str, version: str = JOB_VERSION,
                   state: str | None = None) -> DataFrame:
     """Homes whose content fingerprint or job version changed since the
-    last run; the fingerprints of this run become the new state."""
-    state = state or f"{storage_root(spark)}/home_fingerprints"
+    last run over this root; the fingerprints of this run become the new
+    state."""
+    state = state or f"{storage_root(spark)}/home_fingerprints/{hashlib.sha1(root.encode()).hexdigest()[:12]}"
     f = Fleet(spark, root)
     current = L.home_fingerprints(f.nodes, f.links).cache()
     previous = read_current(spark, state) if committed_runs(spark, state) else None

@@ -136,7 +136,7 @@ def unpack(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
                                 if not i.is_dir():
                                     rows.append((path, size, i.filename, archive.read(i), None))
                 except (zipfile.BadZipFile, EOFError, ValueError) as exc:
-                    rows.append((path, size, None, None, f"not a ZIP archive: {exc}"[:200]))
+                    rows.append((path, size, None, None, f"not a ZIP archive: {exc}"))
             yield pd.DataFrame(rows, columns=["bundle_path", "bundle_bytes", "member",
                                               "content", "error"])
 

@@ -4,8 +4,9 @@ Each micro-batch (``foreachBatch``):
 
 1. keeps the batch's events that the event store has not seen
    (by ``event_id``), so redelivered and replayed rows count once;
-2. appends them to the store under ``batch=<id>``; a replayed batch finds
-   its folder and skips the write;
+2. appends them to the store as a run of its own; a replayed batch whose
+   run was committed skips the write, and what a stopped attempt left
+   behind is not read;
 3. recomputes the result of every home the batch touched from that
    home's whole stored log, with the batch operator;
 4. commits a new result snapshot: untouched homes carry over, touched
@@ -26,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthgrid import HK
 from hearthgrid.session import storage_root
 from hearthgrid.sources import fs
-from hearthgrid.sources.snapshots import committed_runs, has_commit, read_current, write_snapshot
+from hearthgrid.sources.snapshots import (committed_folders, committed_runs, has_commit, read_all,
+                                          read_current, write_snapshot)
 
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -59,13 +61,13 @@ class HomeRecompute:
         if has_commit(spark, self.results, run_id):
             return
         events = self.select(batch)
-        if fs.exists(spark, self.store):
-            seen = spark.read.parquet(self.store).select("event_id")
-            events = events.join(seen, "event_id", "left_anti")
-        events = events.dropDuplicates(["event_id"])
-        events.write.mode("ignore").parquet(f"{self.store}/batch={batch_id}")
-        stored = spark.read.parquet(self.store).drop("batch")
-        touched = (spark.read.parquet(f"{self.store}/batch={batch_id}")
+        if not has_commit(spark, self.store, run_id):
+            seen = read_all(spark, self.store, "event_id bigint")
+            write_snapshot(events.join(seen, "event_id", "left_anti").dropDuplicates(["event_id"]),
+                           self.store, run_id=run_id)
+        folders = committed_folders(spark, self.store)
+        stored = spark.read.schema(events.schema).parquet(*folders.values())
+        touched = (spark.read.schema(events.schema).parquet(folders[run_id])
                    .select(*HK).distinct())
         home_log = stored.join(touched, list(HK), "left_semi")
         fresh = self.recompute(home_log, touched)

@@ -17,7 +17,7 @@ from hearthgrid import HK
 from hearthgrid.operators import compliance as C
 from hearthgrid.operators import events as E
 from hearthgrid.operators.roles import route_alerts as route
-from hearthgrid.sources import fs
+from hearthgrid.sources.snapshots import has_commit, read_all, write_snapshot
 from hearthgrid.streaming.incremental import event_stream, run_available, stream_folder
 
 HOME_EVENTS_SCHEMA = (
@@ -79,30 +79,30 @@ def revalidate_saved_homes_stream(spark: SparkSession, source: str, homes: DataF
 
 
 def route_alerts_stream(spark: SparkSession, source: str, role_assignments: DataFrame,
-                        redelivery_window: str = "6 hours",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Routed alerts appended per micro-batch.
 
-    Redelivered alerts are dropped with bounded state: the watermark is
-    on arrival time, and a copy arriving after the window is older than
-    the watermark and is dropped as well. Each alert is routed against
-    the role table within its micro-batch, so no join state is kept.
+    Alerts already routed are told by their ID from the committed results,
+    so redelivered ones count once and late ones are routed however late
+    they arrive. Each alert is routed against the role table within its
+    micro-batch, so no join state is kept. A batch stopped while it was
+    written is routed again.
     """
     folder = stream_folder(spark, "route_alerts", source)
     sink = f"{folder}/routed"
     alerts = (event_stream(spark, source, HOME_EVENTS_SCHEMA, max_files_per_trigger)
-              .filter(F.col("kind") == "alert")
-              .withWatermark("ingested_at", redelivery_window)
-              .dropDuplicatesWithinWatermark(["event_id"]))
+              .filter(F.col("kind") == "alert"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        routed = route(batch, role_assignments)
-        routed.write.mode("ignore").parquet(f"{sink}/batch={batch_id}")
+        session, run_id = batch.sparkSession, f"batch-{batch_id:012d}"
+        if has_commit(session, sink, run_id):
+            return
+        seen = read_all(session, sink, "event_id bigint")
+        fresh = batch.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
+        write_snapshot(route(fresh, role_assignments), sink, run_id=run_id)
 
     query = (alerts.writeStream.foreachBatch(append)
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if fs.exists(spark, sink):
-        return spark.read.parquet(sink).drop("batch")
-    return spark.createDataFrame([], ROUTED_SCHEMA)
+    return read_all(spark, sink, ROUTED_SCHEMA)
