@@ -182,10 +182,9 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, shingle: int
         # Components only grow, so a bucket with one is done with.
         placed = members.join(found, "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
-        several = (placed.groupBy("bucket").agg(F.min("component").alias("low"),
-                                                F.max("component").alias("high"))
-                   .where("low <> high").select("bucket"))
-        open_ = written(placed.join(several, "bucket", "left_semi"), "neardup-open")
+        open_ = written(placed.withColumn("low", F.min("component").over(in_bucket))
+                        .withColumn("high", F.max("component").over(in_bucket))
+                        .where("low <> high").drop("low", "high"), "neardup-open")
         members = open_.drop("component")
         more = confirmed(pairs("node_before", neighbours(
             open_, turn % ORDERS, "node", "component").where("component <> component_before")))
