@@ -62,7 +62,7 @@ class Encoder:
     #: How the vocabulary splits text before it merges bytes.
     PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
     #: Units kept; with more, the encoder starts over.
-    MOST = 1_000_000
+    MOST = 250_000
 
     def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
         import tiktoken
@@ -206,7 +206,7 @@ def pack(docs: DataFrame, ranks_file: str, special: dict[str, int] | None = None
         encoder = Encoder(read_ranks(ranks_file), special or {})
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for part in text_slices(batch.column("text")):
+            for part in text_slices(batch.column("text"), 512 << 10):
                 ids, counts = encoder.encode(part.data, part.bounds)
                 at, out = 0, []
                 for i, n in enumerate(counts.tolist()):
