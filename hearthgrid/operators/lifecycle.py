@@ -96,13 +96,16 @@ def promote_to_cloud(local: DataFrame, homes: DataFrame, users: DataFrame,
                      ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(promoted homes, id_map, nodes, links) for local homes of owners at
     standard tier or above. A clash with a stored home takes the next free
-    suffix; the old ID is recorded in the description; storage becomes
-    cloud and the owner's tier is set; the graph is re-keyed."""
+    suffix, and the description records its old ID; others keep theirs.
+    Storage becomes cloud and the owner's tier is set; the graph is
+    re-keyed. ``homes`` are those stored in the cloud already. Repeated
+    rows of a local home move together."""
     owners = tenant_tiers(local.select("tenant_id").distinct(), users)
     eligible = (local.join(owners.filter(F.col("rank") >= CLOUD_MIN_RANK)
                            .select("tenant_id", "tier"), "tenant_id")
                 .withColumn("import_id", F.concat_ws("|", "tenant_id", "home_id")))
-    decided = I.resolve_import_conflicts(eligible, homes, "keep_both")
+    decided = I.resolve_import_conflicts(eligible.select("import_id", *HK).distinct(), homes,
+                                         "keep_both")
     id_map = decided.select("tenant_id", F.col("incoming_home_id").alias("old_home_id"),
                             F.col("home_id").alias("new_home_id"))
     promoted = (eligible.join(id_map.withColumnRenamed("old_home_id", "home_id"), list(HK))
@@ -110,9 +113,10 @@ def promote_to_cloud(local: DataFrame, homes: DataFrame, users: DataFrame,
                                                                    "description", "import_id")],
                         F.col("new_home_id").alias("home_id"),
                         F.concat(F.lit(HOME_IRI_PREFIX), F.col("new_home_id")).alias("iri"),
-                        F.concat_ws(" ", F.col("description"),
-                                    F.concat(F.lit("(promoted from "), F.col("home_id"),
-                                             F.lit(")"))).alias("description"),
+                        F.when(F.col("home_id") == F.col("new_home_id"), F.col("description"))
+                        .otherwise(F.concat_ws(" ", F.col("description"), F.concat(
+                            F.lit("(promoted from "), F.col("home_id"), F.lit(")"))))
+                        .alias("description"),
                         F.lit("cloud").alias("storage")))
     m = id_map.withColumnRenamed("old_home_id", "home_id")
 

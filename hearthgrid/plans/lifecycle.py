@@ -59,16 +59,20 @@ def correct_addresses(spark: SparkSession, root: str, fixes: DataFrame,
     return L.correct_addresses(Fleet(spark, root).homes, fixes, now)
 
 
-def promote_to_cloud(spark: SparkSession, root: str, local: DataFrame) -> DataFrame:
+def promote_to_cloud(spark: SparkSession, root: str, local: DataFrame,
+                     stored: DataFrame | None = None) -> DataFrame:
     """Promotes local homes of standard-or-higher owners; returns the id map
-    with the number of re-keyed nodes and links per home."""
+    with the number of re-keyed nodes and links per home. ``stored`` holds
+    the homes in cloud storage, by default the whole ``homes`` table."""
     f = Fleet(spark, root)
-    promoted, id_map, nodes, links = L.promote_to_cloud(local, f.homes, f.users, f.nodes,
-                                                        f.links)
+    promoted, id_map, nodes, links = L.promote_to_cloud(
+        local, f.homes if stored is None else stored, f.users, f.nodes, f.links)
     n = nodes.groupBy(*HK).count().withColumnRenamed("count", "n_nodes")
     lk = links.groupBy(*HK).count().withColumnRenamed("count", "n_links")
     keyed = id_map.withColumnRenamed("new_home_id", "home_id")
-    return (keyed.join(promoted.select(*HK, "storage", "description"), list(HK))
+    moved = promoted.groupBy(*HK, "storage").agg(
+        F.max_by("description", F.coalesce("updated_at", "created_at")).alias("description"))
+    return (keyed.join(moved, list(HK))
             .join(n, list(HK), "left").join(lk, list(HK), "left")
             .select("tenant_id", "old_home_id", "home_id", "storage", "description",
                     F.coalesce("n_nodes", F.lit(0)).alias("n_nodes"),

@@ -156,6 +156,12 @@ HOME_DOC_SCHEMA = ("smartHomeId string, country string, postalCode string, stree
                    "creationStatus string, isDemo boolean")
 
 
+def _document(member: str) -> Column:
+    """Text of a named member; null for other members, which may be binary,
+    and for bytes that are not UTF-8."""
+    return F.when(F.col("member") == member, F.try_validate_utf8(F.col("content").cast("string")))
+
+
 def validate_bundles(members: DataFrame, unpack_rejects: DataFrame,
                      tier_quotas: DataFrame) -> DataFrame:
     """One row per bundle with each check and the overall verdict.
@@ -165,13 +171,11 @@ def validate_bundles(members: DataFrame, unpack_rejects: DataFrame,
     and recompute from the home's address and own suffix; the checksum
     matches; the archive fits the exporting tier's import quota.
     """
-    text = F.decode("content", "UTF-8")
-    m = members.select("bundle_path", "bundle_bytes", "member", "content", text.alias("text"))
-    per = m.groupBy("bundle_path", "bundle_bytes").agg(
-        F.max(F.when(F.col("member") == "manifest.json", F.col("text"))).alias("manifest"),
-        F.max(F.when(F.col("member") == BUNDLE_META, F.col("text"))).alias("meta"),
-        F.max(F.when(F.col("member") == "home.jsonld", F.col("text"))).alias("home"),
-        F.max(F.when(F.col("member") == "abox.json", F.col("text"))).alias("graph"))
+    per = members.groupBy("bundle_path", "bundle_bytes").agg(
+        F.max(_document("manifest.json")).alias("manifest"),
+        F.max(_document(BUNDLE_META)).alias("meta"),
+        F.max(_document("home.jsonld")).alias("home"),
+        F.max(_document("abox.json")).alias("graph"))
     sums = fingerprint(members, ["bundle_path"]).withColumnRenamed("checksum", "computed")
     meta = F.from_json("meta", META_SCHEMA)
     home = F.from_json("home", HOME_DOC_SCHEMA)
@@ -223,11 +227,15 @@ def imported_homes(members: DataFrame, verdicts: DataFrame) -> DataFrame:
     docs = (members.filter(F.col("member") == "home.jsonld")
             .join(ok, "bundle_path")
             .select("bundle_path", "tenant_id",
-                    F.from_json(F.decode("content", "UTF-8"),
+                    F.from_json(_document("home.jsonld"),
                                 "`@id` string, smartHomeId string, name string, "
                                 "preferredLanguage string, country string, postalCode string, "
                                 "streetName string, streetNumber string, locality string, "
-                                "creationStatus string, isDemo boolean").alias("d")))
+                                "latitude decimal(10,7), longitude decimal(10,7), "
+                                "placeId string, placeIdProvider string, "
+                                "geocodeVerified boolean, creationStatus string, isDemo boolean, "
+                                "createdAt timestamp, updatedAt timestamp, "
+                                "createdBy struct<`@id`:string>").alias("d")))
     return docs.select("bundle_path", "tenant_id", F.col("d.smartHomeId").alias("home_id"),
                        F.col("d.`@id`").alias("iri"), F.col("d.name").alias("name"),
                        F.col("d.preferredLanguage").alias("preferred_language"),
@@ -236,5 +244,13 @@ def imported_homes(members: DataFrame, verdicts: DataFrame) -> DataFrame:
                        F.col("d.streetName").alias("street_name"),
                        F.col("d.streetNumber").alias("street_number"),
                        F.col("d.locality").alias("locality"),
+                       F.col("d.latitude").alias("latitude"),
+                       F.col("d.longitude").alias("longitude"),
+                       F.col("d.placeId").alias("place_id"),
+                       F.col("d.placeIdProvider").alias("place_id_provider"),
+                       F.col("d.geocodeVerified").alias("geocode_verified"),
                        F.col("d.creationStatus").alias("creation_status"),
+                       F.col("d.createdAt").alias("created_at"),
+                       F.col("d.updatedAt").alias("updated_at"),
+                       F.col("d.createdBy.`@id`").alias("created_by"),
                        F.coalesce(F.col("d.isDemo"), F.lit(False)).alias("is_demo"))
