@@ -10,7 +10,7 @@ from hearthgrid.operators import access as A
 from hearthgrid.operators import homes as H
 from hearthgrid.operators import roles as R
 from hearthgrid.session import storage_root
-from hearthgrid.sources.snapshots import read_current, write_snapshot
+from hearthgrid.sources.snapshots import write_snapshot
 from hearthgrid.sources.tables import Fleet
 
 _RANK = ("CASE {c} WHEN 'guest' THEN 0 WHEN 'welcome' THEN 1 WHEN 'standard' THEN 2 "
@@ -154,9 +154,10 @@ def list_homes_for_users(spark: SparkSession, root: str, out: str | None = None)
     owned = R.owned_homes(f.links, f.role_assignments, manifests)
     listing = R.visible_homes(f.users, manifests, owned)
     bucketed = (listing.withColumn("tenant_bucket", tenant_bucket(F.col("tenant_id")))
-                .repartition("tenant_bucket").sortWithinPartitions(*HK, "user_id"))
-    write_snapshot(bucketed, f"{out}/listing", partition_by=["tenant_bucket"])
-    return read_current(spark, f"{out}/listing").select("user_id", *HK, "badge")
+                # Splits a bucket that a large tenant fills.
+                .hint("rebalance", "tenant_bucket"))
+    written = write_snapshot(bucketed, f"{out}/listing", partition_by=["tenant_bucket"])
+    return spark.read.parquet(written).select("user_id", *HK, "badge")
 
 
 # Tenant folders are hash buckets: one folder per tenant would mean

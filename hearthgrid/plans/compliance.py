@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthgrid import HK, rules
 from hearthgrid.operators import compliance as C
 from hearthgrid.session import storage_root
-from hearthgrid.sources.snapshots import read_current, write_snapshot
+from hearthgrid.sources.snapshots import write_snapshot
 from hearthgrid.sources.tables import Fleet
 
 _PROFILES = rules.sql_values([(n, c) for n, c, _ in rules.PROFILES], ["norm_id", "country"])
@@ -134,10 +134,9 @@ def fleet_compliance_run(spark: SparkSession, root: str, out: str | None = None,
     out = out or f"{storage_root(spark)}/fleet_compliance"
     f = Fleet(spark, root)
     violations = C.gap_report(f.circuits, C.active_norms(f.homes, distinct=False), ruleset)
-    write_snapshot(violations.repartition(*HK), f"{out}/violations")
-    written = read_current(spark, f"{out}/violations")
-    write_snapshot(C.compliance_summary(written, f.homes).coalesce(1), f"{out}/summary")
-    return read_current(spark, f"{out}/violations")
+    written = spark.read.parquet(write_snapshot(violations.repartition(*HK), f"{out}/violations"))
+    write_snapshot(C.compliance_summary(written, f.homes), f"{out}/summary")
+    return written
 
 
 def nfc15100_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ from hearthgrid.sources.files import iso_utc, json_text, reference, write_files
 # The JSON-LD context the documents name.
 CONTEXT_URL = "urn:hearthgrid:context:1.2.0"
 VOCAB = "urn:hearthgrid:vocab#"
+#: Prefix that names of the vocabulary may carry in documents.
+PREFIX = "^dhc:"
 
 # JSON-LD term, expanded predicate and how its value is read.
 CONTEXT = [
@@ -25,6 +27,8 @@ CONTEXT = [
     ("preferredLanguage", "preferredLanguage", "string"), ("country", "country", "string"),
     ("postalCode", "postalCode", "string"), ("streetName", "streetName", "string"),
     ("streetNumber", "streetNumber", "string"), ("locality", "locality", "string"),
+    ("adminRegion", "adminRegion", "string"),
+    ("formattedAddress", "formattedAddress", "string"),
     ("latitude", "latitude", "decimal"), ("longitude", "longitude", "decimal"),
     ("placeId", "placeId", "string"), ("placeIdProvider", "placeIdProvider", "string"),
     ("geocodeVerified", "geocodeVerified", "boolean"), ("isDemo", "isDemo", "boolean"),
@@ -163,12 +167,14 @@ def scan_jsonld(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
         F.explode(node_objects).alias("obj"))
     pairs = objects.select(*HK, "path", F.col("obj")["@id"].alias("subject"),
                            F.col("obj")["@type"].alias("type"),
-                           F.explode("obj").alias("term", "value"))
+                           F.explode("obj").alias("name", "value")) \
+        .withColumn("term", F.regexp_replace("name", PREFIX, ""))
     ctx = spark.createDataFrame(CONTEXT, "term string, predicate string, coerce string")
     typed = (pairs.join(F.broadcast(ctx), "term")
-             .filter(F.col("value").isNotNull() & (F.col("value") != "null")))
+             .filter(F.col("value").isNotNull()))
     is_ref = F.col("coerce") == "@id"
-    obj = F.when(is_ref, F.get_json_object("value", "$['@id']")).otherwise(F.col("value"))
+    target = F.get_json_object("value", "$['@id']")
+    obj = F.when(is_ref, F.regexp_replace(target, PREFIX, VOCAB)).otherwise(F.col("value"))
     statements = typed.select(
         *HK, "subject", F.concat(F.lit(VOCAB), F.col("predicate")).alias("predicate"),
         obj.alias("object"),
@@ -178,7 +184,7 @@ def scan_jsonld(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     types = (pairs.select(*HK, "subject", "type").distinct()
              .filter(F.col("type").isNotNull())
              .select(*HK, "subject", F.lit("rdf:type").alias("predicate"),
-                     F.concat(F.lit(VOCAB), F.col("type")).alias("object"),
+                     F.concat(F.lit(VOCAB), F.regexp_replace("type", PREFIX, "")).alias("object"),
                      F.lit("iri").alias("object_kind"), F.lit(None).cast("string")
                      .alias("datatype")))
     return statements.filter(F.col("object").isNotNull()).unionByName(types), rejects
