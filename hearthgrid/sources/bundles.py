@@ -2,8 +2,9 @@
 
 Member contents and checksums are built with Spark; only packing and
 unpacking an archive runs in Python, one home or one archive per group,
-never extracting to disk. Unpacking caps the expanded size and rejects
-absolute or ``..`` member paths.
+never extracting to disk. Unpacking streams each member into a digest,
+keeps the content of the home's documents alone, and rejects absolute or
+``..`` member paths.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hearthgrid import HK
 from hearthgrid.functions import homeid
+from hearthgrid.operators.lifecycle import rewrite_iri
 from hearthgrid.sources import documents as D
 from hearthgrid.sources import graphfiles as GF
 from hearthgrid.sources.files import iso_utc, json_text, write_files
@@ -20,8 +22,8 @@ from hearthgrid.sources.files import iso_utc, json_text, write_files
 BUNDLE_FORMAT = "1"
 BUNDLE_META = "bundle.json"
 MIN_ABOX_VERSION = [1, 2, 0]
-# Largest expanded size accepted for one archive.
-MAX_EXPANDED_BYTES = 256 * 1024 * 1024
+#: Members whose content is read; of others only a digest is kept.
+DOCUMENTS = (BUNDLE_META, "manifest.json", "home.jsonld", "abox.json", "roles.jsonld")
 
 MEMBER_SCHEMA = "tenant_id string, home_id string, member string, content binary"
 
@@ -30,7 +32,7 @@ def fingerprint(members: DataFrame, group: list[str]) -> DataFrame:
     """SHA-256 over the sorted ``member:sha256(content)`` pairs of each group,
     leaving out the bundle metadata member."""
     pairs = (members.filter(F.col("member") != BUNDLE_META)
-             .select(*group, F.concat_ws(":", "member", F.sha2("content", 256)).alias("pair")))
+             .select(*group, F.concat_ws(":", "member", "digest").alias("pair")))
     return pairs.groupBy(*group).agg(
         F.sha2(F.array_join(F.sort_array(F.collect_list("pair")), "\n"), 256).alias("checksum"))
 
@@ -57,7 +59,7 @@ def bundle_members(homes: DataFrame, nodes: DataFrame, links: DataFrame,
                    ) -> DataFrame:
     """(HK, member, content) of every home's bundle, metadata included."""
     members = _members(homes, nodes, links, role_assignments).cache()
-    sums = fingerprint(members, list(HK))
+    sums = fingerprint(members.withColumn("digest", F.sha2("content", 256)), list(HK))
     tiers = homes.select(*HK, (tier if tier is not None else F.lit(None).cast("string"))
                          .alias("exported_by_tier")).distinct()
     meta = (sums.join(tiers, list(HK), "left")
@@ -109,39 +111,44 @@ def unpack(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.zip").load(root)
              .select("path", F.col("length").alias("bundle_bytes"), "content"))
-    cap = MAX_EXPANDED_BYTES
-
     # Defined here so that it is shipped to executors by value.
     def open_archives(batches):
+        import hashlib
         import io
         import zipfile
+        import zlib
 
         import pandas as pd
 
+        def member(archive, info):
+            """Digest of a member, read in pieces; content of documents."""
+            digest, kept = hashlib.sha256(), []
+            with archive.open(info) as stream:
+                while piece := stream.read(1 << 20):
+                    digest.update(piece)
+                    if info.filename in DOCUMENTS:
+                        kept.append(piece)
+            return digest.hexdigest(), b"".join(kept) if info.filename in DOCUMENTS else None
+
         for pdf in batches:
-            rows = []
             for path, size, data in zip(pdf["path"], pdf["bundle_bytes"], pdf["content"]):
                 try:
-                    with zipfile.ZipFile(io.BytesIO(bytes(data))) as archive:
-                        infos = archive.infolist()
-                        expanded = sum(i.file_size for i in infos)
-                        bad = [i.filename for i in infos
-                               if i.filename.startswith("/") or ".." in i.filename.split("/")]
-                        if expanded > cap:
-                            rows.append((path, size, None, None, "expanded size over the cap"))
-                        elif bad:
-                            rows.append((path, size, None, None, "unsafe member path"))
+                    with zipfile.ZipFile(io.BytesIO(data)) as archive:
+                        infos = [i for i in archive.infolist() if not i.is_dir()]
+                        if any(i.filename.startswith("/") or ".." in i.filename.split("/")
+                               for i in infos):
+                            rows = [(path, size, None, None, None, "unsafe member path")]
                         else:
-                            for i in infos:
-                                if not i.is_dir():
-                                    rows.append((path, size, i.filename, archive.read(i), None))
-                except (zipfile.BadZipFile, EOFError, ValueError) as exc:
-                    rows.append((path, size, None, None, f"not a ZIP archive: {exc}"))
-            yield pd.DataFrame(rows, columns=["bundle_path", "bundle_bytes", "member",
-                                              "content", "error"])
+                            rows = [(path, size, i.filename, *member(archive, i), None)
+                                    for i in infos]
+                except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, RuntimeError,
+                        NotImplementedError) as exc:
+                    rows = [(path, size, None, None, None, f"not a readable ZIP archive: {exc}")]
+                yield pd.DataFrame(rows, columns=["bundle_path", "bundle_bytes", "member", "digest",
+                                                  "content", "error"])
 
     opened = files.mapInPandas(
-        open_archives, "bundle_path string, bundle_bytes bigint, member string, "
+        open_archives, "bundle_path string, bundle_bytes bigint, member string, digest string, "
                        "content binary, error string").cache()
     rejects = (opened.filter(F.col("error").isNotNull())
                .select("bundle_path", "error").distinct())
@@ -198,7 +205,8 @@ def validate_bundles(members: DataFrame, unpack_rejects: DataFrame,
         "ids_agree": F.coalesce((F.col("m.smartHomeId") == manifest_id)
                                 & (manifest_id == F.col("h.smartHomeId"))
                                 & (recomputed == F.col("h.smartHomeId")), F.lit(False)),
-        "checksum_ok": F.coalesce(F.col("m.checksum") == F.col("computed"), F.lit(False)),
+        "checksum_ok": F.coalesce(F.regexp_replace("m.checksum", "^sha256:", "") == F.col("computed"),
+                                  F.lit(False)),
         "size_ok": F.col("max_mb").isNull() | (F.col("max_mb") < 0)
         | (F.col("bundle_bytes") <= F.col("max_mb") * 1024 * 1024),
     }
@@ -254,3 +262,33 @@ def imported_homes(members: DataFrame, verdicts: DataFrame) -> DataFrame:
                        F.col("d.updatedAt").alias("updated_at"),
                        F.col("d.createdBy.`@id`").alias("created_by"),
                        F.coalesce(F.col("d.isDemo"), F.lit(False)).alias("is_demo"))
+
+
+ROLES_SCHEMA = ("struct<`@graph`:array<struct<`@id`:string,assignedAgent:struct<`@id`:string>,"
+                "assignedRole:struct<`@id`:string>,assignmentContext:struct<`@id`:string>,"
+                "assignmentStatus:string,validFrom:timestamp,validTo:timestamp>>>")
+
+
+def imported_graphs(members: DataFrame, loaded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(nodes, links, role assignments) of imported homes, under their new
+    IDs. ``loaded`` has ``bundle_path``, ``tenant_id``, ``incoming_home_id``
+    and ``home_id``; IRIs that name the old home name the new one."""
+    def documents(member: str, schema: str) -> DataFrame:
+        return (members.filter(F.col("member") == member).join(loaded, "bundle_path")
+                .select(*HK, "incoming_home_id", F.from_json(_document(member), schema).alias("d")))
+
+    def moved(rows: DataFrame, *iris: str) -> DataFrame:
+        return rows.withColumns({c: rewrite_iri(F.col(c), F.col("incoming_home_id"), F.col("home_id"))
+                                 for c in iris}).drop("incoming_home_id")
+
+    graph = documents("abox.json", f"struct<nodes:array<{GF.NODE_STRUCT}>,links:array<{GF.LINK_STRUCT}>>")
+    nodes = moved(graph.select(*HK, "incoming_home_id", F.inline("d.nodes")), "node_id")
+    links = moved(graph.select(*HK, "incoming_home_id", F.inline("d.links")), "source", "target")
+    role = F.col("r")
+    roles = documents("roles.jsonld", ROLES_SCHEMA).select(
+        *HK, "incoming_home_id", F.explode("d.`@graph`").alias("r")).select(
+        *HK, "incoming_home_id", role["@id"].alias("iri"), role["assignedAgent"]["@id"].alias("agent"),
+        F.regexp_replace(role["assignedRole"]["@id"], "^(dhc:)?Role_", "").alias("role"),
+        role["assignmentContext"]["@id"].alias("context"), role["assignmentStatus"].alias("status"),
+        role["validFrom"].alias("valid_from"), role["validTo"].alias("valid_to"))
+    return nodes, links, moved(roles, "iri", "context")

@@ -87,3 +87,18 @@ def test_imported_home_equals_exported_and_binary_members_pass(spark, sf0001, tm
     assert got.count() > 0
     assert spark_rows(got.select(*columns, place, *times)) == \
         spark_rows(want.select(*columns, place, *times))
+
+    # Kept under its ID, a home has its whole graph and all roles.
+    same = got.select("bundle_path", "tenant_id", "home_id", F.col("home_id").alias("incoming_home_id"))
+    for name, loaded in zip(("nodes", "links", "role_assignments"), B.imported_graphs(members, same)):
+        stored = tables[name].join(same, ["tenant_id", "home_id"], "left_semi")
+        if name == "links":
+            stored = stored.distinct()
+        # Documents hold times in milliseconds.
+        columns = [F.date_trunc("millisecond", c).alias(c) if c.startswith("valid_") else c
+                   for c in stored.columns]
+        assert loaded.count() > 0
+        assert spark_rows(loaded.select(*stored.columns)) == spark_rows(stored.select(*columns))
+    moved = same.withColumn("home_id", F.lit("FR-00000-NEW1-01"))
+    _, _, roles = B.imported_graphs(members, moved)
+    assert roles.where("context like '%FR-00000-NEW1-01%'").count() == roles.where("context is not null").count()
