@@ -1,89 +1,62 @@
-"""Panel templates: the slots of every distribution board.
-
-Each board takes the template of its home's country, and its circuits
-fill the template's slots in circuit order. A slot holds the circuit's
-breaker when its type is allowed there, the template's default breaker
-when the circuit has none or the slot is empty, and is flagged when the
-breaker's type is not allowed or unknown. Circuits beyond the last slot
-are kept and flagged. Templates and breaker types are vocabulary-sized
-literal relations, broadcast to the board rows.
-"""
+"""Distribution boards and the slots of their panel templates."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid import HK, rules
-
-BOARD_CLASS = "DistributionBoard"
-
-
-def _template_of(country: Column) -> Column:
-    by_country = {c: t for t, c, *_ in rules.PANEL_TEMPLATES if c is not None}
-    fallback = next(t for t, c, *_ in rules.PANEL_TEMPLATES if c is None)
-    mapping = F.create_map(*[x for c, t in sorted(by_country.items())
-                             for x in (F.lit(c), F.lit(t))])
-    return F.coalesce(F.try_element_at(mapping, F.upper(country)), F.lit(fallback))
-
-
-def _type_lineage(breaker_type: Column) -> Column:
-    """The breaker type and its superclasses."""
-    return F.when(breaker_type.isNotNull(),
-                  F.array(breaker_type, F.lit(rules.BREAKER_TYPE_ROOT)))
-
-
-def board_circuits(links: DataFrame) -> DataFrame:
-    """(HK, board_id, circuit_id, position): circuits of each board in
-    circuit order, numbered from 1; the number a node ID ends with orders
-    first, then the ID."""
-    pairs = (links.filter(F.col("predicate") == "hasCircuit")
-             .select(*HK, F.col("source").alias("board_id"),
-                     F.col("target").alias("circuit_id")).distinct())
-    num = F.regexp_extract("circuit_id", r"(\d+)$", 1)
-    order = Window.partitionBy(*HK, "board_id").orderBy(
-        F.when(num != "", num.try_cast("bigint")).asc_nulls_last(), "circuit_id")
-    return pairs.withColumn("position", F.row_number().over(order))
-
-
-def expand_panel_templates(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per board slot and per circuit beyond the slots."""
-    spark = nodes.sparkSession
-    country = (nodes.filter(F.col("class") == "RealEstate")
-               .groupBy(*HK).agg(F.max(F.try_element_at("properties", F.lit("country")))
-                                 .alias("country")))
-    boards = (nodes.filter(F.col("class") == BOARD_CLASS)
-              .select(*HK, F.col("node_id").alias("board_id")).distinct()
-              .join(country, list(HK), "left")
-              .withColumn("template", _template_of(F.col("country"))))
-    slots = spark.createDataFrame(rules.panel_slots(), "template string, position int, "
-                                  "allowed_type string, default_breaker string")
-    board_slots = boards.join(F.broadcast(slots), "template").drop("country")
-
-    breakers = (links.filter(F.col("predicate") == "hasProtection")
-                .select(*HK, F.col("source").alias("circuit_id"),
-                        F.col("target").alias("breaker_id")).distinct()
-                .join(nodes.select(*HK, F.col("node_id").alias("breaker_id"),
-                                   F.try_element_at("properties", F.lit("rating"))
-                                   .try_cast("decimal(18,6)").alias("rating"))
-                      .dropDuplicates([*HK, "breaker_id"]),
-                      [*HK, "breaker_id"], "left"))
-    types = spark.createDataFrame([(t, a) for t, a, _, _ in rules.BREAKER_TYPES],
-                                  "breaker_type string, rated int") \
-        .select("breaker_type", F.col("rated").cast("decimal(18,6)").alias("rating"))
-    breakers = breakers.join(F.broadcast(types), "rating", "left")
-    filled = board_circuits(links).join(breakers, [*HK, "circuit_id"], "left")
-
-    rows = board_slots.join(filled, [*HK, "board_id", "position"], "full")
-    allowed = F.array_contains(_type_lineage(F.col("breaker_type")), F.col("allowed_type"))
-    status = (F.when(F.col("allowed_type").isNull(), "no_slot")
-              .when(F.col("circuit_id").isNull(), "empty")
-              .when(F.col("breaker_id").isNull(), "defaulted")
-              .when(F.coalesce(allowed, F.lit(False)), "ok")
-              .otherwise("disallowed"))
-    return rows.select(
-        *HK, "board_id", "template", "position", "circuit_id", "breaker_id", "rating",
-        "breaker_type", "allowed_type", "default_breaker",
-        F.when(F.col("breaker_id").isNull(), F.col("default_breaker"))
-        .otherwise(F.col("breaker_type")).alias("breaker"),
-        status.alias("status"))
+from hearthgrid import HK
+from hearthgrid.operators.graph import feeds_closure
+
+SLOTS = "array<struct<position:int,allowed_type:string,default_breaker:string>>"
+
+
+def expand_panel_templates(boards: DataFrame, slots: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """One row per board, position and breaker.
+
+    Positions are those of the board's template and any other that holds a
+    breaker. An empty slot gets its template's default breaker. ``disallowed``
+    marks breakers outside the template's positions and those whose type is
+    not the slot's or below it in the platform's vocabulary. A board's rows
+    are built from its own record, so boards are not shuffled.
+    """
+    templates = slots.groupBy("template").agg(F.array_sort(F.collect_set(
+        F.struct("position", "allowed_type", "default_breaker"))).alias("slots"))
+    installed = F.array_distinct(F.filter(
+        F.coalesce("breakers", F.array().cast("array<struct<position:int,breaker_type:string>>")),
+        lambda b: b["position"].isNotNull() & b["breaker_type"].isNotNull()))
+    of_board = (boards.join(templates, "template", "left")
+                .select(*HK, "board_id", installed.alias("installed"),
+                        F.coalesce("slots", F.array().cast(SLOTS)).alias("slots")))
+
+    def row(position, breaker, source, allowed, has_slot):
+        return F.struct(position.alias("position"), breaker.alias("breaker"), source.alias("source"),
+                        allowed.alias("allowed_type"), F.lit(has_slot).alias("has_slot"))
+
+    def fill(slot):
+        held = F.filter("installed", lambda b: b["position"] == slot["position"])
+        default = slot["default_breaker"]
+        source = F.when(default.isNull(), "empty").otherwise("default")
+        return F.when(F.size(held) == 0, F.array(
+            row(slot["position"], default, source, slot["allowed_type"], True))).otherwise(
+            F.transform(held, lambda b: row(b["position"], b["breaker_type"], F.lit("installed"),
+                                            slot["allowed_type"], True)))
+
+    beyond = F.transform(
+        F.filter("installed", lambda b: ~F.exists("slots", lambda s: s["position"] == b["position"])),
+        lambda b: row(b["position"], b["breaker_type"], F.lit("installed"),
+                      F.lit(None).cast("string"), False))
+    rows = of_board.select(*HK, "board_id", F.inline(
+        F.concat(F.flatten(F.transform("slots", fill)), beyond))).distinct()
+
+    # Superclasses of any distance; the platform's vocabulary is small.
+    steps = vocabulary.where("tenant_id = 'platform' and superclass is not null").select(
+        "tenant_id", F.lit("").alias("home_id"), F.col("class").alias("source"),
+        F.col("superclass").alias("target"), F.lit("feeds").alias("predicate"))
+    above = feeds_closure(steps).select(F.col("upstream").alias("breaker"),
+                                        F.col("downstream").alias("allowed_type"),
+                                        F.lit(True).alias("below"))
+    fits = (F.col("breaker") == F.col("allowed_type")) | F.coalesce("below", F.lit(False))
+    return rows.join(above, ["breaker", "allowed_type"], "left").select(
+        *HK, "board_id", "position", "breaker", "source", "allowed_type",
+        (~F.col("has_slot") | F.coalesce(~fits, F.lit(False))).alias("disallowed"))

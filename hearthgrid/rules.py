@@ -273,29 +273,3 @@ def sql_values(rows, names: list[str]) -> str:
         return "'" + str(v).replace("'", "''") + "'"
     body = ", ".join("(" + ", ".join(lit(v) for v in row) + ")" for row in rows)
     return f"(VALUES {body}) AS t({', '.join(names)})"
-
-
-# Breaker types of the electrical vocabulary: (type, rated current in A,
-# curve, poles). Every breaker type is a CircuitBreakerType.
-BREAKER_TYPE_ROOT = "CircuitBreakerType"
-BREAKER_TYPES = [
-    ("B10A", 10, "B", 1),
-    ("B16A", 16, "B", 1),
-    ("B20A", 20, "B", 1),
-    ("B32A", 32, "B", 1),
-    ("B40A", 40, "B", 1),
-]
-
-# Panel templates: (template, country it applies to or None for every
-# other country, first slot, last slot, allowed breaker type, default
-# breaker). A French main board has one 13-module row.
-PANEL_TEMPLATES = [
-    ("NF_Main", "FR", 1, 13, "CircuitBreakerType", "B16A"),
-    ("Generic_Main", None, 1, 18, "CircuitBreakerType", "B16A"),
-]
-
-
-def panel_slots() -> list[tuple[str, int, str, str]]:
-    """(template, position, allowed type, default breaker) per slot."""
-    return [(t, pos, allowed, default) for t, _, first, last, allowed, default
-            in PANEL_TEMPLATES for pos in range(first, last + 1)]

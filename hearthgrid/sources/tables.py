@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 FLEET_TABLES = (
     "addresses", "homes", "users", "role_assignments", "nodes", "links",
     "circuits", "equipment", "catalog_items", "capabilities", "tier_quotas",
-    "home_events",
+    "home_events", "home_files", "vocabulary", "panel_slots", "board_panels",
 )
 
 
