@@ -162,7 +162,7 @@ def nfc15100_audit(spark: SparkSession, root: str, out: str | None = None) -> Da
                      F.array_join("missing", ",").alias("actual")))
     violations = (points.unionByName(prot).unionByName(section).unionByName(chain)
                   .withColumn("severity", F.lit("error")).distinct())
-    write_snapshot(violations.repartition(*HK), f"{out}/violations")
+    written = write_snapshot(violations.repartition(*HK), f"{out}/violations")
     checked = (f.circuits.join(french, list(HK), "left_semi")
                .select(*HK, "node_id",
                        (C.v1_point_limit(F.col("class"), F.col("circuit_type")).isNotNull()
@@ -175,4 +175,4 @@ def nfc15100_audit(spark: SparkSession, root: str, out: str | None = None) -> Da
                .agg(F.count_if("is_checked").cast("bigint").alias("n_checked"),
                     F.count_if(~F.col("is_checked")).cast("bigint").alias("n_skipped")))
     write_snapshot(checked, f"{out}/circuit_counts")
-    return read_current(spark, f"{out}/violations")
+    return spark.read.parquet(written)

@@ -49,7 +49,7 @@ def test_homes_and_their_problems(stored):
     assert (flat.problems, flat.name, flat.admin_region, flat.created_by, flat.roles,
             flat.n_nodes, flat.n_links) == ([], "Flat", None, "urn:agent:1", ["Owner"], 1, 0)
     tables = H.home_contents(latest, homes.where("size(problems) = 0"))
-    assert {name: rows.count() for name, rows in tables.items()} == {
+    assert {name: len(rows.collect()) for name, rows in tables.items()} == {
         "homes": 1, "role_assignments": 2, "nodes": 1, "links": 0}
     assert tables["nodes"].first()["class"] == "Space"
 
