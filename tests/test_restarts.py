@@ -13,7 +13,7 @@ from hearthgrid.operators.graph import feeds_closure
 from hearthgrid.operators.homes import home_name
 from hearthgrid.operators.lifecycle import correct_addresses
 from hearthgrid.sources import snapshots
-from hearthgrid.sources.graphfiles import _unescape
+from hearthgrid.sources.turtle import read_turtle
 from hearthgrid.streaming import jobs as J
 from hearthgrid.streaming.incremental import stream_folder
 
@@ -91,9 +91,9 @@ def test_home_name_needs_street_and_number(spark, street, number, expected):
     assert df.select(home_name(F.col("name"), F.col("street"), F.col("number"), F.lit("ID"))).first()[0] == expected
 
 
-def test_escaped_backslashes_survive(spark):
-    df = spark.createDataFrame([(r"C:\\new \"x\"\nend",)], "t string")
-    assert df.select(_unescape(F.col("t"))).first()[0] == 'C:\\new "x"\nend'
+def test_escaped_backslashes_survive():
+    statement, = read_turtle(r'<a> <b> "C:\\new \"x\"\nend" .')
+    assert statement.object == 'C:\\new "x"\nend'
 
 
 def test_archived_homes_stay_closed(spark):
