@@ -114,7 +114,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     write_archives(read_table(spark, root, "pages"), path)
 
     def page(column: str) -> Column:
-        return F.regexp_extract(column, "<urn:page:(.*)>", 1).try_cast("long")
+        return F.regexp_extract(column, "<urn:page:([^:]*):", 1).try_cast("long")
 
     return read_archives(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),

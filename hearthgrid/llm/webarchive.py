@@ -73,16 +73,17 @@ def http_payload(block: bytes) -> bytes | None:
     return unchunked(body) if re.search(rb"(?im)^transfer-encoding:.*\bchunked", head) else body
 
 
-def records_of(page_id: str, uri: str, date: str, payload: bytes, refers_to: str | None,
+def records_of(name: str, uri: str, date: str, payload: bytes, refers_to: str | None,
                segment: int, chunk: int) -> Iterator[bytes]:
-    """The records of a page, without the blank lines that end each."""
+    """The records of a page, without the blank lines that end each.
+    ``name`` is the page's own within all archives."""
     def record(headers: list[tuple[str, object]], block: bytes) -> bytes:
         lines = [VERSION, *(f"{k}: {v}".encode() for k, v in headers),
                  b"Content-Length: %d" % len(block)]
         return b"\r\n".join(lines) + b"\r\n\r\n" + block
 
     common = [("WARC-Date", date), ("WARC-Target-URI", uri)]
-    own = [("WARC-Record-ID", f"<urn:page:{page_id}>"), *common,
+    own = [("WARC-Record-ID", f"<urn:page:{name}>"), *common,
            ("WARC-Payload-Digest", f"sha1:{digest_of(payload)}"), ("Payload-Length", len(payload))]
     if refers_to is not None:
         yield record([("WARC-Type", "revisit"), *own, ("WARC-Refers-To", f"<urn:page:{refers_to}>"),
@@ -95,8 +96,8 @@ def records_of(page_id: str, uri: str, date: str, payload: bytes, refers_to: str
     yield record([("WARC-Type", "response"), *own, *[("WARC-Segment-Number", 1)] * (len(parts) > 1)],
                  parts[0])
     for n, part in enumerate(parts[1:], 2):
-        yield record([("WARC-Type", "continuation"), ("WARC-Record-ID", f"<urn:page:{page_id}:{n}>"),
-                      *common, ("WARC-Segment-Origin-ID", f"<urn:page:{page_id}>"),
+        yield record([("WARC-Type", "continuation"), ("WARC-Record-ID", f"<urn:page:{name}:{n}>"),
+                      *common, ("WARC-Segment-Origin-ID", f"<urn:page:{name}>"),
                       ("WARC-Segment-Number", n),
                       *[("WARC-Segment-Total-Length", len(block))] * (n == len(parts))], part)
 
@@ -109,18 +110,19 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0,
     one with the smallest id is stored; others become revisit records that
     refer to it. Null html is an empty payload, a null url an empty one.
     Rows that repeat the smallest id are stored each; a row with a null id
-    is stored too and never referred to. White space and control
-    characters of a url are percent-encoded.
+    is stored too and never referred to. Record ids are
+    ``<urn:page:ID:ROW>``, where the row number tells rows of one page id
+    apart. White space and control characters of a url are percent-encoded.
     """
     date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, size = [], 0
-            for page, url, html, first in zip(*(batch.column(c) for c in (
-                    "page_id", "url", "html", "first"))):
+            for name, url, html, first in zip(*(batch.column(c) for c in (
+                    "name", "url", "html", "first"))):
                 uri = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url.as_py() or "")
-                for record in records_of(str(page.as_py()), uri, date, html.as_py() or b"",
+                for record in records_of(name.as_py(), uri, date, html.as_py() or b"",
                                          first.as_py(), segment, chunk):
                     out.append(record)
                     size += len(record)
@@ -129,15 +131,19 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0,
                     out, size = [], 0
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    keys = pages.where("page_id is not null").where(F.length(payload) >= least_revisit_bytes) \
-        .select("page_id", F.sha1(payload).alias("digest"))
-    firsts = keys.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")) \
-        .where("n > 1").drop("n")
-    revisits = written(keys.join(firsts, "digest").where("page_id <> first")
-                       .select("page_id", F.col("first").cast("string")).distinct(), "webarchive")
-    (pages.select("page_id", "url", F.col("html").cast("binary").alias("html"))
-     .join(revisits, "page_id", "left").mapInArrow(records, "record binary")
+    # Written, so that a row has the same number wherever it is read.
+    rows = written(pages.select("page_id", "url", F.col("html").cast("binary").alias("html"),
+                                F.monotonically_increasing_id().alias("row")), "webarchive")
+    name = F.concat_ws(":", F.coalesce(F.col("page_id").cast("string"), F.lit("None")), "row")
+    payload = F.coalesce("html", F.lit(b""))
+    keys = rows.where("page_id is not null").where(F.length(payload) >= least_revisit_bytes) \
+        .select("page_id", "row", name.alias("name"), F.sha1(payload).alias("digest"))
+    firsts = keys.groupBy("digest").agg(F.min(F.struct("page_id", "row", "name")).alias("least"),
+                                        F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = written(keys.join(firsts, "digest").where("page_id <> least.page_id")
+                       .select("row", F.col("least.name").alias("first")), "webarchive")
+    (rows.join(revisits, "row", "left").select(name.alias("name"), "url", "html", "first")
+     .mapInArrow(records, "record binary")
      .select(F.col("record").cast("string").alias("value"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
 
