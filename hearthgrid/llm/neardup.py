@@ -10,13 +10,15 @@ band meet in a bucket.
 At similarity 0.75 a pair misses all 40 bands of 5 with probability
 2e-5; at 0.8 with 1e-7.
 
-No bucket is expanded into its pairs. Exact copies collapse first. In each
+No bucket is expanded into rows of pairs. Exact copies collapse first. In each
 bucket every member is compared with the smallest member. Candidates are
 confirmed on the full shingle sets and joined into components. Buckets that
 still hold several components are sorted by the next band's values, which
 puts the most similar members side by side, and neighbours of different
 components are compared. This goes on with other orders until two in a row
-add no link.
+add no link. In the buckets that still hold several components, all members
+of different components are then compared: large buckets are split into
+parts of bounded size, and tasks compare part against part.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ ROWS = 5
 BANDS = 40
 #: Sort orders tried in buckets that hold several components.
 ORDERS = 4
+#: Shingles of a part of a bucket, about; a task holds two parts.
+PART_SHINGLES = 1 << 19
 
 
 def band_values(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +78,38 @@ def _lists(values: np.ndarray, present: np.ndarray) -> pa.Array:
                                     pa.array(values.view(np.int64).ravel()))
 
 
+def joining_links(labels: np.ndarray, sides: np.ndarray, sets: list[np.ndarray],
+                  similarity_percent: int) -> list[tuple[int, int]]:
+    """Places of similar sets whose links join all labels that any links
+    between them join. With two sides, only sets of different ones are
+    compared."""
+    sizes = np.array([len(s) for s in sets])
+    first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+    values, at = np.unique(np.concatenate(sets), return_inverse=True)
+    held = np.zeros(len(values), bool)
+    labels, out = labels.copy(), []
+    across = sides.min() != sides.max()
+    for k in range(len(sets) - 1):
+        after = slice(k + 1, None)
+        # Sets of too different sizes cannot be similar.
+        open_ = (labels[after] != labels[k]) \
+            & (100 * np.minimum(sizes[after], sizes[k]) >= similarity_percent * np.maximum(sizes[after], sizes[k]))
+        if across:
+            open_ &= sides[after] != sides[k]
+        if not open_.any():
+            continue
+        own = at[first[k]:first[k] + sizes[k]]
+        held[own] = True
+        both = np.add.reduceat(held[at[first[k + 1]:]], first[after] - first[k + 1], dtype=np.int64)
+        held[own] = False
+        alike = open_ & (100 * both >= similarity_percent * (sizes[after] + sizes[k] - both))
+        for other in (np.flatnonzero(alike) + k + 1).tolist():
+            if labels[other] != labels[k]:
+                out.append((k, other))
+                labels[labels == labels[other]] = labels[k]
+    return out
+
+
 def near_duplicates(docs: DataFrame, similarity_percent: int = 75, shingle: int = 5,
                     text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles``, ``component_id``
@@ -123,18 +159,48 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, shingle: int
                                               pa.array(np.concatenate(sets).view(np.int64)))],
                     ["id", "shingles"])
 
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come sorted by bucket and pair of parts.
+        key, held = None, []
+
+        def links() -> pa.RecordBatch:
+            nodes, labels, sides = (np.concatenate([h[c] for h in held]) for c in range(3))
+            found = joining_links(labels, sides, [s for h in held for s in h[3]], similarity_percent)
+            one, two = np.array(found, np.int64).reshape(-1, 2).T
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.minimum(nodes[one], nodes[two])), pa.array(np.maximum(nodes[one], nodes[two]))],
+                ["a", "b"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.stack([batch.column(c).to_numpy() for c in ("bucket", "low", "high")], 1)
+            nodes, labels, sides = (batch.column(c).to_numpy() for c in ("node", "component", "part"))
+            shingles_ = batch.column("shingles")
+            edges, values = shingles_.offsets.to_numpy(), shingles_.values.to_numpy()
+            turns = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+            for a, b in zip([0, *turns.tolist()], [*turns.tolist(), len(keys)]):
+                if held and tuple(keys[a]) != key:
+                    yield links()
+                    held = []
+                key = tuple(keys[a])
+                held.append((nodes[a:b], labels[a:b], sides[a:b],
+                             [values[edges[k]:edges[k + 1]] for k in range(a, b)]))
+        if held:
+            yield links()
+
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = written(texts.mapInArrow(
         sketch, "id long, n_shingles long, set_a long, set_b long, buckets array<long>, "
                 "orders array<long>"), "neardup-sketches")
     # One document stands for all with the same set.
     classes = (sketches.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b")
-               .agg(F.min(F.struct("id", "buckets", "orders")).alias("first")))
+               .agg(F.min(F.struct("id", "n_shingles", "buckets", "orders")).alias("first")))
     in_bucket = Window.partitionBy("bucket")
     members = written(
-        classes.select(F.col("first.id").alias("node"),
+        classes.select(F.col("first.id").alias("node"), "first.n_shingles",
                        F.explode(F.arrays_zip("first.buckets", "first.orders")).alias("band"))
-        .select("node", F.col("band.buckets").alias("bucket"), F.col("band.orders").alias("order"))
+        .select("node", "n_shingles", F.col("band.buckets").alias("bucket"), F.col("band.orders").alias("order"))
         .withColumn("size", F.count("*").over(in_bucket))
         .withColumn("least", F.min("node").over(in_bucket))
         .where("size > 1").drop("size"), "neardup-members")
@@ -196,6 +262,24 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, shingle: int
         found = components(more.unionByName(
             found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
+    # Two members of a bucket have met above; equal buckets need one look.
+    rest = (open_.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("total"), F.bit_xor(F.xxhash64("node")).alias("x"),
+        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).where("n > 2")
+        .groupBy("n", "total", "x", "y").agg(F.min("bucket").alias("bucket"))
+        .select("bucket", F.ceil(F.col("total") / PART_SHINGLES).cast("int").alias("parts")))
+    sides = (open_.join(rest, "bucket")
+             .withColumn("part", F.expr("int(pmod(xxhash64(node), parts))"))
+             .withColumn("peer", F.explode(F.expr("sequence(0, parts - 1)")))
+             .select("bucket", "node", "component", "part", F.least("part", "peer").alias("low"),
+                     F.greatest("part", "peer").alias("high")))
+    more = written(sides.join(shingles.withColumnRenamed("id", "node"), "node")
+                   .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+                   .mapInArrow(compared, "a long, b long").distinct(), "neardup-links")
+    if not more.isEmpty():
+        found = components(more.unionByName(
+            found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
     of_class = (classes.select("set_a", "set_b", F.col("first.id").alias("node"))
                 .join(found, "node", "left")
                 .select("set_a", "set_b", F.coalesce("component", "node").alias("component_id")))
