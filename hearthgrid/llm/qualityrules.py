@@ -2,13 +2,18 @@
 
 Every rule is a share of a text, such as symbols per character, that must
 not exceed a cutoff. Cutoffs come from labelled documents, per stratum. An
-exact binomial test shows for which of them, at the asked confidence, the
-rule rejects at most its part of the allowed share of good documents; of
-these the one that rejects most bad documents net of good ones is taken.
-Cutoffs are tested from the most lenient down and the first failure ends
-the sequence, which needs no correction within it; rules and strata share
-the error probability (Bonferroni). A stratum with too few labelled
-documents for a proof gets no cutoff and keeps its documents.
+exact binomial test shows for which of them, at the asked confidence, at
+most the allowed share of good documents is rejected; of these the one that
+rejects most bad documents net of good ones is taken. Cutoffs are tested
+from the most lenient down and the first failure ends the sequence, which
+needs no correction within it; strata share the error probability
+(Bonferroni).
+
+A stratum with many labelled documents gets a cutoff for each rule, and the
+rules share its risk and error. In others one level sets the cutoffs of all
+rules, in fixed proportions, and is tested with the full risk. Strata too
+small even for that are pooled, with documents of no stratum, and proven as
+one.
 """
 
 from __future__ import annotations
@@ -34,6 +39,10 @@ RULES = {
 }
 #: Cutoffs are multiples of 1 / STEPS.
 STEPS = 200
+#: Steps that a rule's cutoff rises with each common level, in proportion to
+#: the shares that ordinary prose stays below.
+LEVEL_STEPS = {"symbols": 1, "duplicate_lines": 3, "repeated_words": 2, "same_word_again": 1,
+               "capitals": 3, "exclamations": 1, "bare_words": 2}
 
 
 def proven(rejected: int, good: int, risk: float, error: float) -> bool:
@@ -68,24 +77,47 @@ def _step(rule: str) -> Column:
     return F.least(share, F.lit(STEPS)).cast("int")
 
 
+def large_strata(good: dict[str | None, int], risk: float, error: float) -> list[str]:
+    """Strata with enough good documents for a proof of their own, if all
+    others are one more stratum."""
+    names = sorted((s for s in good if s is not None), key=lambda s: (-good[s], s))
+    while names and not proven(0, good[names[-1]], risk, error / (len(names) + (len(names) < len(good)))):
+        names.pop()
+    return names
+
+
 def learn_cutoffs(stats: DataFrame, labels: DataFrame, stratum: str, risk: float,
-                  confidence: float) -> dict[str, dict[str, int]]:
+                  confidence: float) -> dict[str, dict[str | None, int]]:
     """``{rule: {stratum: cutoff in steps}}``. All labelled documents are
     counted; the driver gets the counts."""
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    steps = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), _step(r).alias("step"))
-                                for r in RULES)))
-    rows = (stats.where(F.col(stratum).isNotNull()).join(known, "doc_id")
-            .select(stratum, "quality", steps.alias("s"))
+    level = F.greatest(*(F.ceil(_step(r) / n) for r, n in LEVEL_STEPS.items())).cast("int")
+    steps = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), step.alias("step"))
+                                for r, step in [("level", level), *((r, _step(r)) for r in RULES)])))
+    rows = (stats.join(known, "doc_id").select(stratum, "quality", steps.alias("s"))
             .groupBy(stratum, "s.rule", "quality", "s.step").count().collect())
-    counts: dict[tuple[str, str], np.ndarray] = {}
+    good: dict[str | None, int] = {}
+    for s, rule, quality, _, n in rows:
+        if rule == "level":
+            good[s] = good.get(s, 0) + n * quality
+    error, large = 1 - confidence, set(large_strata(good, risk, 1 - confidence))
+    counts: dict[str | None, dict[str, np.ndarray]] = {}
     for s, rule, quality, step, n in rows:
-        counts.setdefault((rule, s), np.zeros((2, STEPS + 1), np.int64))[quality, step] += n
-    found: dict[str, dict[str, int]] = {r: {} for r in RULES}
-    for (rule, s), (bad, good) in counts.items():
-        cutoff = choose_cutoff(good, bad, risk / len(RULES), (1 - confidence) / len(counts))
-        if cutoff is not None:
-            found[rule][s] = cutoff
+        of_rule = counts.setdefault(s if s in large else None, {})
+        of_rule.setdefault(rule, np.zeros((2, STEPS + 1), np.int64))[quality, step] += n
+    found: dict[str, dict[str | None, int]] = {r: {} for r in RULES}
+    for group, of_rule in counts.items():
+        part = error / len(counts)
+        members = [group] if group in large else [s for s in good if s not in large]
+        each = proven(0, int(of_rule["level"][1].sum()), risk / len(RULES), part / len(RULES))
+        common = None if each else choose_cutoff(*of_rule["level"][::-1], risk, part)
+        for rule in RULES:
+            if each:
+                cutoff = choose_cutoff(*of_rule[rule][::-1], risk / len(RULES), part / len(RULES))
+            else:
+                cutoff = None if common is None else common * LEVEL_STEPS[rule]
+            if cutoff is not None:
+                found[rule].update(dict.fromkeys(members, cutoff))
     return found
 
 
@@ -98,8 +130,9 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.05, confidence: fl
     Fixed rules reject texts with fewer than 10 words, or with more than a
     fifth of their words in repeated 5-word windows. The learned rules
     reject at most ``risk`` of the good documents of each stratum, at this
-    ``confidence`` for all strata together. Null texts count as empty;
-    documents of a null or unlabelled stratum meet the fixed rules only.
+    ``confidence`` for all strata together; small strata and the null one
+    count as one stratum. Null texts count as empty; documents of a stratum
+    without any labels meet the fixed rules only.
     """
     stats = written(with_stats(docs, text, ("doc_id", stratum)), "quality-rules")
     cutoffs = learn_cutoffs(stats, labels, stratum, risk, confidence)
@@ -107,8 +140,12 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.05, confidence: fl
     def fails(rule: str) -> Column:
         if not cutoffs[rule]:
             return F.lit(None).cast("string")
-        table = F.create_map(*(F.lit(x) for pair in sorted(cutoffs[rule].items()) for x in pair))
-        return F.when(_step(rule) > F.try_element_at(table, F.col(stratum)), F.lit(rule))
+        named = sorted((s, cutoff) for s, cutoff in cutoffs[rule].items() if s is not None)
+        cutoff = F.when(F.col(stratum).isNull(), F.lit(cutoffs[rule].get(None)).cast("int"))
+        if named:
+            table = F.create_map(*(F.lit(x) for pair in named for x in pair))
+            cutoff = cutoff.otherwise(F.try_element_at(table, F.col(stratum)))
+        return F.when(_step(rule) > cutoff, F.lit(rule))
 
     if carry:  # read again rather than written with the statistics
         stats = with_stats(docs, text, ("doc_id", stratum, carry))
