@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearthgrid.llm.centroids import cluster
 from hearthgrid.llm.maintext import main_text
 from hearthgrid.llm.mixing import mix
 from hearthgrid.llm.neardup import near_duplicates
@@ -16,6 +17,7 @@ from hearthgrid.llm.qualitymodel import score_documents
 from hearthgrid.llm.qualityrules import judge
 from hearthgrid.llm.secrets import BASE_RULES, find_secrets
 from hearthgrid.llm.substrings import remove_repeats
+from hearthgrid.llm.tokenfiles import read_tokens, write_tokens
 from hearthgrid.llm.vectors import nearest
 from hearthgrid.llm.webarchive import read_archives, write_archives
 from hearthgrid.session import run_folder
@@ -125,3 +127,25 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return main_text(read_table(spark, root, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each vector among 40, its distance from the centroid,
+    and how tight its cluster and all clusters are."""
+    found = cluster(read_table(spark, root, "embeddings").select("vec_id", "embedding"),
+                    count=40, rounds=5, seed=2)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    # One row per cluster.
+    clusters = found.centroids.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"), digest.alias("centroid_sha256"))
+    return (found.members.join(F.broadcast(clusters), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all documents as files of token ids and reads them back."""
+    path = run_folder(spark, "token-files")
+    write_tokens(read_table(spark, root, "documents").select("doc_id", "text"), path,
+                 tokenizer_path("byte_bpe_50k.json"), end_id=0)
+    return read_tokens(spark, path)
