@@ -4,8 +4,8 @@ Ids are stored in a canonical Huffman code whose lengths follow from the
 counts of all ids in the corpus and are limited, so that a table decodes a
 code in one step. Files are Parquet. A row is a block of whole documents in
 the order of their ids and can be read without any other. Besides its bits it
-holds the bit offset of every ``SPACING``-th id; decoding starts at all these
-checkpoints at once and advances side by side.
+holds the bit offset of every ``SPACING``-th id of each document; decoding
+starts at all these checkpoints at once and advances side by side.
 
 A store is a folder with ``code`` (the length of each id's code) and
 ``blocks``.
@@ -13,6 +13,7 @@ A store is a folder with ``code`` (the length of each id's code) and
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -40,6 +41,7 @@ class FileEncoder(Encoder):
     MOST = 1_000_000
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are parallel already
         from tokenizers import Tokenizer
 
         self.coder = Tokenizer.from_file(path)
@@ -55,6 +57,19 @@ class FileEncoder(Encoder):
         return self.coder.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+class WorkerEncoder:
+    """An encoder that each worker process makes for itself. Broadcast, it
+    serves all tasks of the process with what it has learned."""
+
+    def __init__(self, path: str):
+        self.path, self.encoder = path, None
+
+    def get(self) -> FileEncoder:
+        if self.encoder is None:
+            self.encoder = FileEncoder(self.path)
+        return self.encoder
+
+
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
     """Lengths of the codes that store ids with these counts in the fewest
     bits, none longer than ``longest``; 0 for ids that never occur.
@@ -90,31 +105,35 @@ def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
 
 
 def canonical_codes(lengths: np.ndarray) -> np.ndarray:
-    """Codes in the order of length and id, each the one before plus one."""
+    """Codes in the order of length and id, each the one before plus one, as
+    the first bits of 64."""
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
-    size = lengths[order].astype(np.int64)
+    share = 1 << (LONGEST - lengths[order].astype(np.int64))
+    codes = np.zeros(len(lengths), np.uint64)
     # Left-aligned, a code starts where those before it end.
-    ends = np.cumsum(1 << (LONGEST - size))
-    codes = np.zeros(len(lengths), np.uint32)
-    codes[order] = (ends - (1 << (LONGEST - size))) >> (LONGEST - size)
+    codes[order] = (np.cumsum(share) - share).astype(np.uint64) << np.uint64(64 - LONGEST)
     return codes
 
 
-def packed_bits(codes: np.ndarray, sizes: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """(codes one after the other as bytes, bit offset of each)."""
-    stops = np.cumsum(sizes, dtype=np.int64)
-    starts = stops - sizes
-    words = np.zeros((int(stops[-1]) >> 6) + 2 if len(stops) else 1, np.uint64)
+def packed_bits(codes: np.ndarray, sizes: np.ndarray, firsts: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """(left-aligned codes one after the other as bytes, bit offset of each).
+    Texts, which start with the codes numbered ``firsts``, start at whole
+    bytes."""
+    starts = np.cumsum(sizes, dtype=np.int64)
+    end = int(starts[-1]) if len(codes) else 0
+    starts -= sizes
+    padding = -np.diff(np.append(starts[firsts], end)) % 8
+    starts += np.repeat(np.cumsum(padding) - padding, np.diff(np.append(firsts, len(codes))))
+    total = end + int(padding.sum())
+    words = np.zeros((total >> 6) + 2, np.uint64)
     if len(codes):
-        word, room = starts >> 6, 64 - (starts & 63) - sizes
-        inside = np.where(room >= 0, codes.astype(np.uint64) << np.maximum(room, 0).astype(np.uint64),
-                          codes.astype(np.uint64) >> np.maximum(-room, 0).astype(np.uint64))
+        word, at = starts >> 6, (starts & 63).astype(np.uint64)
         first = np.flatnonzero(np.diff(word, prepend=-1))
-        words[word[first]] = np.add.reduceat(inside, first)
-        over = np.flatnonzero(room < 0)  # at most one code leaves each word
-        words[word[over] + 1] += codes[over].astype(np.uint64) << (64 + room[over]).astype(np.uint64)
-    return words.astype(">u8").tobytes()[:(int(stops[-1]) + 7) // 8 if len(stops) else 0], starts
+        words[word[first]] = np.add.reduceat(codes >> at, first)
+        over = np.flatnonzero(at + sizes > 64)  # at most one code leaves each word
+        words[word[over] + 1] += codes[over] << (np.uint64(64) - at[over])
+    return words.astype(">u8").tobytes()[:total // 8], starts
 
 
 def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,19 +147,23 @@ def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids, sizes
 
 
-def decoded(bits: bytes, checkpoints: np.ndarray, n: int,
+def decoded(bits: bytes, checkpoints: np.ndarray, sizes: np.ndarray,
             table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The ``n`` ids of a block."""
+    """The ids of a block whose texts have ``sizes`` ids."""
     raw = np.frombuffer(bits + bytes(4), np.uint8).astype(np.uint32)
     window = raw[:-3] << 24 | raw[1:-2] << 16 | raw[2:-1] << 8 | raw[3:]
+    # Each checkpoint serves SPACING ids, a text's last one those left.
+    each = -(-sizes // SPACING)
+    lengths = np.full(each.sum(), SPACING)
+    lengths[np.cumsum(each) - 1] = sizes - (each - 1) * SPACING
     at, last = checkpoints.astype(np.int64), len(window) - 1
-    out = np.zeros((SPACING, len(at)), np.uint32)
-    for step in range(min(SPACING, n)):
-        # The last checkpoint's ids may end early; what it reads then is cut off.
+    out = np.zeros((int(lengths.max(initial=0)), len(at)), np.uint32)
+    for step in range(len(out)):
+        # What a checkpoint reads past its last id is cut off below.
         value = (window[np.minimum(at >> 3, last)] << (at & 7).astype(np.uint32)) >> (32 - LONGEST)
         out[step] = table[0][value]
         at += table[1][value]
-    return out.T.ravel()[:n]
+    return out.T[np.arange(len(out)) < lengths[:, None]]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, text: str = "text",
@@ -154,79 +177,100 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, te
     read. An empty table makes a store without documents.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FileEncoder(tokenizer)
+        encoder = shared.value.get()
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 ids, counts = encoder.encode(part.data, part.bounds)
                 ends = np.cumsum(counts)
-                whole = np.insert(ids, ends, end_id).astype("<u4")
-                cuts = np.concatenate(([0], ends + np.arange(1, len(ends) + 1))).tolist()
+                whole = np.insert(ids, ends, end_id).astype("<u4" if len(encoder.widths) > 1 << 16 else "<u2")
+                cuts = (np.append(0, ends + np.arange(1, len(ends) + 1)) * whole.itemsize).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(part.first, len(counts)),
-                     batch.column("row").slice(part.first, len(counts)),
-                     pa.array([whole[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
-                    ["id", "row", "ids"])
+                     batch.column("row").slice(part.first, len(counts)), binary_column(whole.tobytes(), cuts),
+                     pa.array([whole.itemsize] * len(counts), pa.int32())], ["id", "row", "ids", "width"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            seen = np.bincount(joined_ids(batch.column("ids")), minlength=len(total))
-            seen[:len(total)] += total
-            total = seen
+            for ids, _, _ in stored_ids(batch):
+                seen = np.bincount(ids, minlength=len(total))
+                seen[:len(total)] += total
+                total = seen
         yield pa.RecordBatch.from_pydict({"token": np.flatnonzero(total), "n": total[total > 0]})
 
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, firsts, row in stored_ids(batch):
+                bits, starts = packed_bits(codes[ids], lengths[ids], firsts)
+                sizes = np.diff(np.append(firsts, len(ids)))
+                # Every SPACING-th id of each text, counted from its own start.
+                each = -(-sizes // SPACING)
+                ends = np.cumsum(each)
+                nth = np.arange(ends[-1]) - np.repeat(ends - each, each)
+                own = starts[np.repeat(firsts, each) + nth * SPACING] - np.repeat(starts[firsts], each)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(row, len(sizes)), batch.column("row").slice(row, len(sizes)),
+                     pa.array(sizes),
+                     binary_column(own.astype("<i8").tobytes(), np.append(0, ends) * 8),
+                     binary_column(bits, np.append(starts[firsts] // 8, len(bits)))],
+                    ["id", "row", "size", "checkpoints", "bits"])
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, start, block = TaskContext.get().partitionId(), 0, 0
-        held: list[tuple] = []  # documents that await a full block
+        part, start, n, size = TaskContext.get().partitionId(), 0, 0, 0
+        held: list[dict] = []  # documents that await a full block
 
         def closed() -> pa.RecordBatch:
-            nonlocal start, block
-            ids = np.frombuffer(b"".join(raw for _, raw in held), "<u4")
-            sizes = [len(raw) // 4 for _, raw in held]
-            bits, offsets = packed_bits(codes[ids], lengths[ids].astype(np.int64))
-            row = pa.RecordBatch.from_arrays([
-                pa.array([part], pa.int32()), pa.array([block], pa.int64()), pa.array([start], pa.int64()),
-                pa.array([len(ids)], pa.int64()), pa.array([[i for i, _ in held]], pa.list_(id_type)),
-                pa.array([sizes], pa.list_(pa.int64())),
-                pa.array([offsets[::SPACING].astype("<i8").tobytes()]), pa.array([bits])], names)
-            start, block = start + len(ids), block + 1
-            held.clear()
-            return row
-
-        names, size = [c.split()[0] for c in layout.split(", ")], 0
+            at = np.cumsum([0] + [len(d["bits"]) for d in held]) * 8
+            marks = b"".join((np.frombuffer(d["checkpoints"], "<i8") + a).tobytes() for d, a in zip(held, at))
+            return pa.RecordBatch.from_arrays([
+                pa.array([part], pa.int32()), pa.array([n], pa.int64()), pa.array([start], pa.int64()),
+                pa.array([size], pa.int64()), pa.array([[d["id"] for d in held]], pa.list_(id_type)),
+                pa.array([[d["size"] for d in held]], pa.list_(pa.int64())), pa.array([marks]),
+                pa.array([b"".join(d["bits"] for d in held)])], [c.split()[0] for c in layout.split(", ")])
+
         for batch in batches:
             id_type = batch.column("id").type
-            for i, raw in zip(batch.column("id").to_pylist(), batch.column("ids")):
-                held.append((i, raw.as_py()))
-                size += len(held[-1][1]) // 4
+            for doc in batch.to_pylist():
+                held.append(doc)
+                size += doc["size"]
                 if size >= BLOCK_IDS:
                     yield closed()
-                    size = 0
+                    start, n, size, held = start + size, n + 1, 0, []
         if held:
             yield closed()
 
     kind = docs.schema[id_column].dataType.simpleString()
     layout = (f"part int, block long, start long, n_ids long, docs array<{kind}>, sizes array<long>, "
               "checkpoints binary, bits binary")
-    coded = written(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"),
-                                F.monotonically_increasing_id().alias("row"))
-                    .mapInArrow(encode, f"id {kind}, row long, ids binary"), "tokens")
-    counts = (coded.select("ids").mapInArrow(count, "token long, n long")
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(WorkerEncoder(tokenizer))
+    stored = written(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"),
+                                 F.monotonically_increasing_id().alias("row"))
+                     .mapInArrow(encode, f"id {kind}, row long, ids binary, width int"), "tokens")
+    counts = (stored.select("ids", "width").mapInArrow(count, "token long, n long")
               .groupBy("token").agg(F.sum("n").alias("n")).toArrow())  # a row per id of the vocabulary
     totals = np.bincount(counts["token"].to_numpy(), counts["n"].to_numpy()).astype(np.int64)
     lengths = code_lengths(totals)
     codes = canonical_codes(lengths)
-    spark = docs.sparkSession
     spark.range(1).select(F.unhex(F.lit(lengths.tobytes().hex())).alias("lengths")) \
         .write.parquet(f"{path}/code")
-    (coded.repartitionByRange("id", "row").sortWithinPartitions("id", "row")
-     .mapInArrow(blocks, layout).write.parquet(f"{path}/blocks"))
+    (stored.repartitionByRange("id", "row").sortWithinPartitions("id", "row")
+     .mapInArrow(lambda batches: blocks(code(batches)), layout).write.parquet(f"{path}/blocks"))
 
 
-def joined_ids(column: pa.Array) -> np.ndarray:
-    """The ids of all rows of a binary column."""
-    return np.concatenate([np.zeros(0, np.uint32),
-                           *(part.data.view("<u4") for part in text_slices(column))])
+def binary_column(data: bytes, cuts: np.ndarray) -> pa.Array:
+    """``data`` cut into rows."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [
+        None, pa.py_buffer(cuts.astype(np.int32).tobytes()), pa.py_buffer(data)])
+
+
+def stored_ids(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """(ids, number of each row's first id, number of the first row) of some
+    rows at a time."""
+    if len(batch):
+        width = batch.column("width")[0].as_py()
+        for part in text_slices(batch.column("ids")):
+            yield part.data.view(f"<u{width}"), part.bounds[:-1] // width, part.first
 
 
 def read_tokens(spark: SparkSession, path: str, keep_ids: bool = False,
@@ -248,9 +292,9 @@ def read_tokens(spark: SparkSession, path: str, keep_ids: bool = False,
         for batch in batches:
             for row in range(len(batch)):
                 block = {name: batch.column(name)[row] for name in batch.schema.names}
-                ids = decoded(block["bits"].as_py(), np.frombuffer(block["checkpoints"].as_py(), "<i8"),
-                              block["n_ids"].as_py(), table).astype("<u4")
                 sizes = block["sizes"].values.to_numpy()
+                ids = decoded(block["bits"].as_py(), np.frombuffer(block["checkpoints"].as_py(), "<i8"),
+                              sizes, table).astype("<u4")
                 stops = np.cumsum(sizes)
                 raw = [ids[a:b].tobytes() for a, b in zip((stops - sizes).tolist(), stops.tolist())]
                 out = {"id": block["docs"].values, "part": pa.array([block["part"].as_py()] * len(raw), pa.int32()),
