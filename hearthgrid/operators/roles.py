@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthgrid import HK
+from hearthgrid.functions.intervals import in_bins
 from hearthgrid.operators.access import resolve_tiers
-from hearthgrid.operators.homes import HOME_IRI_PREFIX, owner_sub
+from hearthgrid.operators.homes import COGNITO_PREFIX, HOME_IRI_PREFIX, owner_sub
 
 OWNING_ROLES = ["Owner", "MaitreOuvrage"]
 REQUIRED_ROLES = ["Owner", "Operator"]
@@ -93,14 +94,37 @@ def roles_at(facts: DataFrame, role_assignments: DataFrame) -> DataFrame:
     ra = role_assignments.select(*[F.col(c).alias(f"ra_{c}") for c in (*HK, "context")],
                                  F.col("agent").alias("ra_agent"),
                                  F.col("role").alias("ra_role"), "valid_from", "valid_to")
-    f = facts.select("event_id", *HK, "context", "ts")
-    cond = ([f[c] == ra[f"ra_{c}"] for c in (*HK, "context")]
+    f, ra = in_bins(facts.select("event_id", *HK, "context", "ts"), ra, "ts", "valid_from", "valid_to")
+    cond = ([f[c] == ra[f"ra_{c}"] for c in (*HK, "context")] + [f["_bin"] == ra["_bin"]]
             + [within(f.ts, ra.valid_from, ra.valid_to)])
     return (f.join(ra, cond, "left")
             .select("event_id", F.col("ra_agent").alias("agent"),
                     F.col("ra_role").alias("role")))
 
 
+def uncovered_access(events: DataFrame, role_assignments: DataFrame, links: DataFrame) -> DataFrame:
+    """Who edited, locked or saved a home's design without a role on the
+    home at that time and without an ``owns`` link to it: HK, user_id,
+    n_events, n_saves, first_ts and last_ts of these events.
+
+    Any role, context and status covers; null bounds are open. An event
+    delivered repeatedly counts once. Nothing covers an event without a user.
+    """
+    agent = F.concat(F.lit(COGNITO_PREFIX), F.col("user_id"))
+    acts = (events.where(F.col("kind").isin("edit", "lock", "save"))
+            .select("event_id", *HK, "user_id", "kind", "ts").dropDuplicates(["event_id"])
+            .withColumn("agent", agent))
+    owners = links.where(F.col("predicate") == "owns").select(*HK, F.col("source").alias("agent"))
+    held = role_assignments.where(F.col("agent").isNotNull()).select(
+        *HK, "agent", "valid_from", "valid_to").distinct()
+    a, h = in_bins(acts.join(owners, [*HK, "agent"], "left_anti"), held, "ts", "valid_from", "valid_to")
+    same = [a[c] == h[c] for c in (*HK, "agent", "_bin")]
+    return (a.join(h, same + [within(a.ts, h.valid_from, h.valid_to)], "left_anti")
+            .groupBy(*HK, "user_id")
+            .agg(F.count("*").alias("n_events"), F.count_if(F.col("kind") == "save").alias("n_saves"),
+                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
 def check_required_roles(homes: DataFrame, role_assignments: DataFrame) -> DataFrame:
     """(HK, missing_role) for non-demo homes without an active Owner or
     Operator that names an agent."""

@@ -193,3 +193,28 @@ def check_required_roles(spark: SparkSession, root: str) -> DataFrame:
 
 def check_role_cardinality(spark: SparkSession, root: str) -> DataFrame:
     return R.check_role_cardinality(Fleet(spark, root).role_assignments)
+
+
+AUDIT_DESIGN_ACCESS_SQL = """
+SELECT tenant_id, home_id, user_id, count(*) AS n_events, count(*) FILTER (kind = 'save') AS n_saves,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM (SELECT DISTINCT ON (event_id) event_id, tenant_id, home_id, user_id, kind, ts
+      FROM home_events WHERE kind IN ('edit', 'lock', 'save')) e
+WHERE NOT EXISTS (
+    FROM role_assignments r
+    WHERE r.tenant_id = e.tenant_id AND r.home_id = e.home_id
+      AND r.agent = 'urn:agent:cognito:sub:' || e.user_id
+      AND (r.valid_from IS NULL OR r.valid_from <= e.ts) AND (r.valid_to IS NULL OR e.ts < r.valid_to))
+  AND NOT EXISTS (
+    FROM links l
+    WHERE l.tenant_id = e.tenant_id AND l.home_id = e.home_id AND l.predicate = 'owns'
+      AND l.source = 'urn:agent:cognito:sub:' || e.user_id)
+GROUP BY tenant_id, home_id, user_id
+"""
+
+
+def audit_design_access(spark: SparkSession, root: str) -> DataFrame:
+    """Who worked on the design of a home without owning it or holding a
+    role on it at that time."""
+    f = Fleet(spark, root)
+    return R.uncovered_access(f.home_events, f.role_assignments, f.links)

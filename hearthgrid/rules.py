@@ -77,6 +77,40 @@ PATH_COLUMNS = {
     "crossSection": "cross_section",
 }
 
+# Conditional shapes: (norm_id, country, class, conditions, path, bound_kind,
+# inclusive bound). They cover any class of the vocabulary.
+SHAPES = [
+    ("nfc15100", "FR", "Circuit", {"circuitType": "Lighting"}, "maxPoints", "max", "8"),
+    ("nfc15100", "FR", "Circuit", {"circuitType": "Lighting"}, "crossSection", "min", "1.5"),
+    ("nfc15100", "FR", "Circuit", {"circuitType": "Lighting"}, "ratedCurrent", "max", "10"),
+    ("nfc15100", "FR", "Circuit", {"circuitType": "Socket"}, "maxPoints", "max", "8"),
+    ("nfc15100", "FR", "Circuit", {"circuitType": "Socket"}, "crossSection", "min", "1.5"),
+    ("nfc15100", "FR", "Circuit", {"circuitType": "Socket"}, "ratedCurrent", "max", "16"),
+    ("din-vde-0100", "DE", "Circuit", {"circuitType": "Lighting"}, "crossSection", "min", "1.5"),
+    ("din-vde-0100", "DE", "Circuit", {"circuitType": "Lighting"}, "ratedCurrent", "max", "10"),
+    ("site-rules", "FR", "Space", {}, "surface", "min", "9"),
+    ("site-rules", "FR", "Equipment", {}, "powerRating", "max", "3500"),
+]
+
+# Link predicates of the released vocabulary: (predicate, domain, range).
+RELEASED_PROPERTIES = [
+    ("contains", None, None),
+    ("owns", None, None),
+    ("hasCircuit", "DistributionBoard", "Circuit"),
+    ("hasProtection", "Circuit", "ProtectionDevice"),
+    ("feedsEquipment", "Circuit", "Equipment"),
+]
+# Those that the next release adds.
+ADDED_PROPERTIES = [("feeds", None, None), ("locatedIn", None, "Space")]
+# Design views of link predicates; others have none.
+PROPERTY_VIEWS = {"feeds": "electrical", "locatedIn": "electrical"}
+# Norms that govern a class.
+GOVERNING_NORMS = {
+    "Meter": ["nfc14100"], "Disconnect": ["nfc14100"], "Delivery": ["nfc14100"],
+    "Circuit": ["din-vde-0100", "nfc15100"], "DistributionBoard": ["nfc15100"],
+    "TechnicalSpace": ["nfc15100"],
+}
+
 # The eight circuit types of the v2 vocabulary.
 CIRCUIT_TYPES = ["Lighting", "Socket", "DedicatedAppliance", "WaterHeater", "Cooking",
                  "Heating", "FloorHeating", "IRVE"]
@@ -227,6 +261,14 @@ def norm_closure() -> list[tuple[str, str]]:
     return pairs
 
 
+def shapes_df(spark: SparkSession, shapes: list = SHAPES) -> DataFrame:
+    """``shapes`` as a table; its numbers are exact decimals."""
+    text = spark.createDataFrame(shapes, "norm_id string, country string, class string, "
+                                         "conditions map<string,string>, path string, bound_kind string, "
+                                         "bound string")
+    return text.withColumn("bound", text["bound"].cast("decimal(18,6)"))
+
+
 def profiles_df(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(n, c) for n, c, _ in PROFILES], "norm_id string, country string")
 
