@@ -9,11 +9,11 @@ from the most lenient down and the first failure ends the sequence, which
 needs no correction within it; strata share the error probability
 (Bonferroni).
 
-A stratum with many labelled documents gets a cutoff for each rule, and the
-rules share its risk and error. In others one level sets the cutoffs of all
-rules, in fixed proportions, and is tested with the full risk. Strata too
-small even for that are pooled, with documents of no stratum, and proven as
-one.
+In every stratum one level sets the cutoffs of all rules, in fixed
+proportions, and is tested with the full risk. Strata with too few labelled
+documents for any proof are pooled, with documents of no stratum, and proven
+as one. What holds for them also judges strata without labels; where no
+stratum is small, all labelled documents together are the pool.
 """
 
 from __future__ import annotations
@@ -78,47 +78,35 @@ def _step(rule: str) -> Column:
 
 
 def large_strata(good: dict[str | None, int], risk: float, error: float) -> list[str]:
-    """Strata with enough good documents for a proof of their own, if all
-    others are one more stratum."""
+    """Strata with enough good documents for a proof of their own, beside
+    that of the pool."""
     names = sorted((s for s in good if s is not None), key=lambda s: (-good[s], s))
-    while names and not proven(0, good[names[-1]], risk, error / (len(names) + (len(names) < len(good)))):
+    while names and not proven(0, good[names[-1]], risk, error / (len(names) + 1)):
         names.pop()
     return names
 
 
 def learn_cutoffs(stats: DataFrame, labels: DataFrame, stratum: str, risk: float,
-                  confidence: float) -> dict[str, dict[str | None, int]]:
-    """``{rule: {stratum: cutoff in steps}}``. All labelled documents are
-    counted; the driver gets the counts."""
+                  confidence: float) -> dict[str | None, int]:
+    """``{stratum: level}``, with the pool's level under None. All labelled documents are counted; the
+    driver gets the counts."""
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     level = F.greatest(*(F.ceil(_step(r) / n) for r, n in LEVEL_STEPS.items())).cast("int")
-    steps = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), step.alias("step"))
-                                for r, step in [("level", level), *((r, _step(r)) for r in RULES)])))
-    rows = (stats.join(known, "doc_id").select(stratum, "quality", steps.alias("s"))
-            .groupBy(stratum, "s.rule", "quality", "s.step").count().collect())
+    rows = (stats.join(known, "doc_id").groupBy(stratum, "quality", level.alias("level"))
+            .count().collect())
     good: dict[str | None, int] = {}
-    for s, rule, quality, _, n in rows:
-        if rule == "level":
-            good[s] = good.get(s, 0) + n * quality
-    error, large = 1 - confidence, set(large_strata(good, risk, 1 - confidence))
-    counts: dict[str | None, dict[str, np.ndarray]] = {}
-    for s, rule, quality, step, n in rows:
-        of_rule = counts.setdefault(s if s in large else None, {})
-        of_rule.setdefault(rule, np.zeros((2, STEPS + 1), np.int64))[quality, step] += n
-    found: dict[str, dict[str | None, int]] = {r: {} for r in RULES}
-    for group, of_rule in counts.items():
-        part = error / len(counts)
-        members = [group] if group in large else [s for s in good if s not in large]
-        each = proven(0, int(of_rule["level"][1].sum()), risk / len(RULES), part / len(RULES))
-        common = None if each else choose_cutoff(*of_rule["level"][::-1], risk, part)
-        for rule in RULES:
-            if each:
-                cutoff = choose_cutoff(*of_rule[rule][::-1], risk / len(RULES), part / len(RULES))
-            else:
-                cutoff = None if common is None else common * LEVEL_STEPS[rule]
-            if cutoff is not None:
-                found[rule].update(dict.fromkeys(members, cutoff))
-    return found
+    for s, quality, _, n in rows:
+        good[s] = good.get(s, 0) + n * quality
+    large = set(large_strata(good, risk, 1 - confidence))
+    pooled = set(good) - large or large
+    counts: dict[str | None, np.ndarray] = {}
+    for s, quality, step, n in rows:
+        for group in {s} & large | ({None} if s in pooled else set()):
+            counts.setdefault(group, np.zeros((2, STEPS + 1), np.int64))[quality, step] += n
+    found = {group: choose_cutoff(of_group[1], of_group[0], risk, (1 - confidence) / len(counts))
+             for group, of_group in counts.items()}
+    # A large stratum without a level of its own is not judged by the pool's.
+    return {group: STEPS if cutoff is None else cutoff for group, cutoff in found.items()}
 
 
 def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.05, confidence: float = 0.95,
@@ -135,17 +123,14 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.05, confidence: fl
     without any labels meet the fixed rules only.
     """
     stats = written(with_stats(docs, text, ("doc_id", stratum)), "quality-rules")
-    cutoffs = learn_cutoffs(stats, labels, stratum, risk, confidence)
+    levels = learn_cutoffs(stats, labels, stratum, risk, confidence)
+
+    level = F.lit(levels.get(None, STEPS))
+    for name in sorted(s for s in levels if s is not None):
+        level = F.when(F.col(stratum) == name, levels[name]).otherwise(level)
 
     def fails(rule: str) -> Column:
-        if not cutoffs[rule]:
-            return F.lit(None).cast("string")
-        named = sorted((s, cutoff) for s, cutoff in cutoffs[rule].items() if s is not None)
-        cutoff = F.when(F.col(stratum).isNull(), F.lit(cutoffs[rule].get(None)).cast("int"))
-        if named:
-            table = F.create_map(*(F.lit(x) for pair in named for x in pair))
-            cutoff = cutoff.otherwise(F.try_element_at(table, F.col(stratum)))
-        return F.when(_step(rule) > cutoff, F.lit(rule))
+        return F.when(_step(rule) > level * LEVEL_STEPS[rule], F.lit(rule))
 
     if carry:  # read again rather than written with the statistics
         stats = with_stats(docs, text, ("doc_id", stratum, carry))
