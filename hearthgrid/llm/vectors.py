@@ -3,8 +3,9 @@
 Components become integers, ``floor(256 * x)``. Distances to a few pivot
 vectors bound every distance from below by the triangle inequality; with
 the vectors' lengths this bounds each inner product from above. A query
-looks at candidates in the order of their bounds, best first, and stops
-once no bound reaches its k-th score, so the result is exact.
+first scores the candidates with the best bounds. The k-th of these scores
+rules out every candidate whose bound is lower; the others are scored in one
+matrix product, so the result is exact.
 
 Queries and candidates meet in blocks: each task holds a bounded number of
 both, keeps the best of its block, and Spark ranks these.
@@ -22,8 +23,10 @@ from hearthgrid.llm.stored import written
 PIVOTS = 24
 #: Most rows of a block, on average.
 BLOCK_ROWS = 4096
-#: Candidates looked at between two checks of the stopping rule.
-STEP = 64
+#: Candidates a query scores before it rules others out.
+FIRST = 64
+#: Queries that search a block side by side.
+SIDE_BY_SIDE = 16
 
 
 def best_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
@@ -31,38 +34,50 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
     """(query position, id, score) of the ``k`` best rows of each query."""
     order = np.argsort(row_ids, kind="stable")
     rows, row_ids = rows[order].astype(float), row_ids[order]
-    queries = queries.astype(float)
     # Far-apart rows as pivots: each the farthest from those before it.
     pivots = [rows[0]]
-    nearest = ((rows - pivots[0]) ** 2).sum(1)
+    table = [np.sqrt(((rows - pivots[0]) ** 2).sum(1))]
+    nearest = table[0]
     while len(pivots) < min(PIVOTS, len(rows)) and nearest.max() > 0:
         pivots.append(rows[nearest.argmax()])
-        nearest = np.minimum(nearest, ((rows - pivots[-1]) ** 2).sum(1))
-    table = np.stack([np.sqrt(((rows - p) ** 2).sum(1)) for p in pivots])
-    squares = (rows ** 2).sum(1)
-    out = []
-    for i, (query, own) in enumerate(zip(queries, query_ids)):
-        reach = np.sqrt(((np.stack(pivots) - query) ** 2).sum(1))
-        apart = np.abs(table - reach[:, None]).max(0)
-        bound = (squares + query @ query - apart ** 2) / 2
-        bound += 1e-9 * (squares + query @ query) + 1e-6  # for rounding
-        bound[row_ids == own] = -np.inf
-        turn = np.argsort(-bound, kind="stable")
-        scores, ids, at, step = np.zeros(0), np.zeros(0, np.int64), 0, STEP
-        while at < len(turn) and bound[turn[at]] > -np.inf:
-            if len(scores) == k and bound[turn[at]] < scores[-1]:
-                break
-            some = turn[at:at + step]
-            some = some[bound[some] > -np.inf]
-            scores = np.concatenate((scores, rows[some] @ query))
-            ids = np.concatenate((ids, row_ids[some]))
-            best = np.lexsort((ids, -scores))[:k]
-            scores, ids = scores[best], ids[best]
-            at, step = at + step, step * 2
-        out.append((np.full(len(ids), i), ids, scores.astype(np.int64)))
+        table.append(np.sqrt(((rows - pivots[-1]) ** 2).sum(1)))
+        nearest = np.minimum(nearest, table[-1])
+    out = [(np.zeros(0, np.int64),) * 3]
+    for at in range(0, len(queries), SIDE_BY_SIDE):
+        some, own = queries[at:at + SIDE_BY_SIDE].astype(float), query_ids[at:at + SIDE_BY_SIDE]
+        scores = scores_in_reach(some, row_ids == own[:, None], rows, np.stack(pivots), np.stack(table), k)
+        least = np.partition(scores, -k, axis=1)[:, -k] if k < len(rows) else np.full(len(some), -np.inf)
+        for i, (of_query, bar) in enumerate(zip(scores, least), at):
+            good = np.flatnonzero((of_query >= bar) & (of_query > -np.inf))
+            good = good[np.argsort(-of_query[good], kind="stable")][:k]  # ties to smaller ids
+            out.append((np.full(len(good), i), row_ids[good], of_query[good].astype(np.int64)))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def scores_in_reach(queries: np.ndarray, barred: np.ndarray, rows: np.ndarray, pivots: np.ndarray,
+                    table: np.ndarray, k: int) -> np.ndarray:
+    """Scores of all rows for all queries, minus infinity for barred rows and
+    for those that cannot be among the ``k`` best."""
+    apart = np.zeros((len(queries), len(rows)))
+    for pivot, distances in zip(pivots, table):
+        reach = np.sqrt(((queries - pivot) ** 2).sum(1))
+        np.maximum(apart, np.abs(distances - reach[:, None]), out=apart)
+    lengths = (rows ** 2).sum(1) + (queries ** 2).sum(1)[:, None]
+    bound = (lengths - apart ** 2) / 2 + 1e-9 * lengths + 1e-6  # for rounding
+    bound[barred] = -np.inf
+    open_ = bound > -np.inf
+    if len(rows) > FIRST >= k:
+        first = np.argpartition(-bound, FIRST, axis=1)[:, :FIRST]
+        found = np.einsum("qd,qfd->qf", queries, rows[first])
+        found[~np.take_along_axis(open_, first, 1)] = -np.inf
+        open_ &= bound >= np.partition(found, -k, axis=1)[:, -k, None]
+    needed = np.flatnonzero(open_.any(0))
+    scores = np.full(bound.shape, -np.inf)
+    scores[:, needed] = queries @ rows[needed].T
+    scores[~open_] = -np.inf
+    return scores
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` rows of ``vectors`` with
