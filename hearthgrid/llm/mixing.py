@@ -100,16 +100,19 @@ def mix(docs: DataFrame, path: dict[str, str], weights: dict[tuple, float],
     before = Window.partitionBy(*levels).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # The part in which each leaf's prefix ends.
     last = (sums.withColumn("ahead", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-            .join(F.broadcast(plan), levels)
+            .join(plan, levels)
             .where("ahead < rest and rest <= ahead + tokens").select(*levels, "part", "ahead", "rest"))
+    # Written, as the plan below, so that Spark knows the size when it
+    # chooses how to join: there may be few leaves or millions.
+    last = written(last, "mixing")
     upto = Window.partitionBy(*levels).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    cutoffs = (slim.withColumn("part", part).join(F.broadcast(last), [*levels, "part"])
+    cutoffs = (slim.withColumn("part", part).join(last, [*levels, "part"])
                .withColumn("ahead", F.col("ahead") + F.coalesce(F.sum("tokens").over(upto), F.lit(0)))
                .where("ahead < rest").groupBy(*levels).agg(F.max("place").alias("_cutoff")))
     plan = written(plan.join(cutoffs, levels, "left"), "mixing").select(
         *levels, F.col("epochs").alias("_epochs"), F.coalesce("_cutoff", F.lit(-1)).alias("_cutoff"))
     copies = F.col("_epochs") + (F.col("_place") <= F.col("_cutoff")).cast("int")
-    return (docs.withColumns(branches | {"_place": place}).join(F.broadcast(plan), levels)
+    return (docs.withColumns(branches | {"_place": place}).join(plan, levels)
             .withColumn("_copies", copies).where("_copies > 0")
             .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .drop("_epochs", "_cutoff", "_place", "_copies"))
