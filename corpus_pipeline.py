@@ -2,6 +2,8 @@
 
 Each stage takes the documents that the one before kept, as written to
 storage, and returns documents again; the last returns packed pieces.
+Further columns pass through, whatever their names. Null texts count as
+empty, and a table without rows yields one.
 """
 
 from __future__ import annotations
@@ -48,8 +50,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeats documents of sources below their weight, up to once more.
     Every document stays at least once."""
-    return mix(docs, MIX_PATH, MIX_WEIGHTS, budget=1.2, least_epochs=1, most_epochs=2) \
-        .select(*docs.columns)
+    rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
+    return mix(rows, MIX_PATH, MIX_WEIGHTS, budget=1.2, least_epochs=1, most_epochs=2).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
