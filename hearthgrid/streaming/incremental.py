@@ -1,20 +1,20 @@
 """Per-home incremental recomputation for event streams.
 
-Each micro-batch (``foreachBatch``):
-
-1. keeps the batch's events that the event store has not seen
-   (by ``event_id``), so redelivered and replayed rows count once;
-2. appends them to the store as a run of its own; a replayed batch whose
-   run was committed skips the write, and what a stopped attempt left
-   behind is not read;
-3. recomputes the result of every home the batch touched from that
-   home's whole stored log, with the batch operator;
-4. commits a new result snapshot: untouched homes carry over, touched
-   homes are replaced, so a fixed violation disappears.
-
-The result snapshot is named after the batch, so a batch that already
-committed is skipped on replay. The streaming checkpoint records source
-progress; the store and results live under the same shared folder.
+Events and results are tables in buckets of homes. Each micro-batch
+(``foreachBatch``):
+
+1. keeps the batch's events that the event store has not seen (by
+   ``event_id``, in the buckets of the batch's homes), so redelivered and
+   replayed rows count once, and appends them to the store;
+2. recomputes the result of every home the batch touched from that home's
+   whole stored log, with the batch operator;
+3. rewrites the buckets of these homes: their other homes carry over,
+   touched homes are replaced, so a fixed violation disappears.
+
+A batch reads and writes only the buckets of its homes. Commits are named
+after the batch, so a batch that already committed is skipped on replay, and
+what a stopped attempt left behind is not read. The streaming checkpoint
+records source progress; store and results lie under the same shared folder.
 """
 
 from __future__ import annotations
@@ -27,8 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthgrid import HK
 from hearthgrid.session import storage_root
 from hearthgrid.sources import fs
-from hearthgrid.sources.snapshots import (committed_folders, committed_runs, has_commit, read_all,
-                                          read_current, write_snapshot)
+from hearthgrid.sources.buckets import BucketedTable, buckets_of
 
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -56,28 +55,29 @@ class HomeRecompute:
         return f"{self.folder}/results"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        run_id = f"batch-{batch_id:012d}"
-        if has_commit(spark, self.results, run_id):
+        spark, run_id = batch.sparkSession, f"batch-{batch_id:012d}"
+        results = BucketedTable(spark, self.results, self.result_schema)
+        if results.has(run_id):
             return
         events = self.select(batch)
-        if not has_commit(spark, self.store, run_id):
-            seen = read_all(spark, self.store, "event_id bigint")
-            write_snapshot(events.join(seen, "event_id", "left_anti").dropDuplicates(["event_id"]),
-                           self.store, run_id=run_id)
-        folders = committed_folders(spark, self.store)
-        stored = spark.read.schema(events.schema).parquet(*folders.values())
-        touched = (spark.read.schema(events.schema).parquet(folders[run_id])
-                   .select(*HK).distinct())
-        home_log = stored.join(touched, list(HK), "left_semi")
-        fresh = self.recompute(home_log, touched)
-        if committed_runs(spark, self.results):
-            previous = read_current(spark, self.results)
-        else:
-            previous = spark.createDataFrame([], self.result_schema)
-        kept = previous.join(touched, list(HK), "left_anti")
-        write_snapshot(kept.unionByName(fresh.select(*previous.columns)), self.results,
-                       run_id=run_id)
+        store = BucketedTable(spark, self.store, events.schema)
+        if not store.has(run_id):
+            append_unseen(store, events, run_id)
+        touched = store.written_by(run_id).select(*HK).distinct()
+        buckets = buckets_of(touched)
+        log = store.read(buckets).join(touched, list(HK), "left_semi")
+        kept = results.read(buckets).join(touched, list(HK), "left_anti")
+        fresh = self.recompute(log, touched).select(*kept.columns)
+        results.replace(kept.unionByName(fresh), run_id, buckets)
+
+
+def append_unseen(store: BucketedTable, events: DataFrame, run_id: str,
+                  change: Callable[[DataFrame], DataFrame] = lambda fresh: fresh) -> None:
+    """Appends those events whose ID the store lacks, each once, after
+    ``change``. A repeated event names the same home each time."""
+    buckets = buckets_of(events)
+    seen = store.read(buckets).select("event_id")
+    store.append(change(events.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")), run_id, buckets)
 
 
 def event_stream(spark: SparkSession, source: str, schema: str,
@@ -106,6 +106,4 @@ def run_available(spark: SparkSession, source: str, schema: str, job: str,
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if committed_runs(spark, handler.results):
-        return read_current(spark, handler.results)
-    return spark.createDataFrame([], result_schema)
+    return BucketedTable(spark, handler.results, result_schema).read()

@@ -17,8 +17,8 @@ from hearthgrid import HK
 from hearthgrid.operators import compliance as C
 from hearthgrid.operators import events as E
 from hearthgrid.operators.roles import route_alerts as route
-from hearthgrid.sources.snapshots import has_commit, read_all, write_snapshot
-from hearthgrid.streaming.incremental import event_stream, run_available, stream_folder
+from hearthgrid.sources.buckets import BucketedTable
+from hearthgrid.streaming.incremental import append_unseen, event_stream, run_available, stream_folder
 
 HOME_EVENTS_SCHEMA = (
     "event_id bigint, tenant_id string, home_id string, ts timestamp, kind string, "
@@ -82,27 +82,23 @@ def route_alerts_stream(spark: SparkSession, source: str, role_assignments: Data
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Routed alerts appended per micro-batch.
 
-    Alerts already routed are told by their ID from the committed results,
+    Alerts already routed are told by their ID from the results of their homes,
     so redelivered ones count once and late ones are routed however late
     they arrive. Each alert is routed against the role table within its
     micro-batch, so no join state is kept. A batch stopped while it was
     written is routed again.
     """
     folder = stream_folder(spark, "route_alerts", source)
-    sink = f"{folder}/routed"
     alerts = (event_stream(spark, source, HOME_EVENTS_SCHEMA, max_files_per_trigger)
               .filter(F.col("kind") == "alert"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        session, run_id = batch.sparkSession, f"batch-{batch_id:012d}"
-        if has_commit(session, sink, run_id):
-            return
-        seen = read_all(session, sink, "event_id bigint")
-        fresh = batch.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
-        write_snapshot(route(fresh, role_assignments), sink, run_id=run_id)
+        routed, run_id = BucketedTable(batch.sparkSession, f"{folder}/routed", ROUTED_SCHEMA), f"batch-{batch_id:012d}"
+        if not routed.has(run_id):
+            append_unseen(routed, batch, run_id, lambda fresh: route(fresh, role_assignments))
 
     query = (alerts.writeStream.foreachBatch(append)
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_all(spark, sink, ROUTED_SCHEMA)
+    return BucketedTable(spark, f"{folder}/routed", ROUTED_SCHEMA).read()
