@@ -26,25 +26,29 @@ def owner_sub(col: Column) -> Column:
         .otherwise(col)
 
 
-def home_name(name: Column, street: Column, number: Column, hid: Column) -> Column:
-    """Given name, else street and number when both are present, else the ID."""
+def home_name(name: Column, street: Column, number: Column, hid: Column, both: bool = True) -> Column:
+    """Given name, else street and number, else the ID. With ``both``, street
+    and number only count when neither is blank."""
     def trimmed(c: Column) -> Column:
         return F.nullif(F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", ""), F.lit(""))
 
-    fallback = F.concat(trimmed(street), F.lit(" "), trimmed(number))
+    fallback = F.concat(trimmed(street), F.lit(" "), trimmed(number)) if both else trimmed(
+        F.concat(F.coalesce(street, F.lit("")), F.lit(" "), F.coalesce(number, F.lit(""))))
     return F.coalesce(F.nullif(name, F.lit("")), fallback, hid)
 
 
-def build_homes(requests: DataFrame, now: _dt.datetime) -> DataFrame:
+def build_homes(requests: DataFrame, now: _dt.datetime, whole_address: bool = False) -> DataFrame:
     """Draft home records from keyed requests, with the generator defaults.
 
     ``requests`` carries an allocated ``home_id`` and the address columns;
-    requests name no creator, so ``created_by`` is null.
+    requests name no creator, so ``created_by`` is null. With
+    ``whole_address`` a home is named after its address only when that has
+    both street and number.
     """
     ts = F.lit(now).cast("timestamp")
     r = requests
     name = home_name(F.col("name") if "name" in r.columns else F.lit(None).cast("string"),
-                     F.col("street_name"), F.col("street_number"), F.col("home_id"))
+                     F.col("street_name"), F.col("street_number"), F.col("home_id"), whole_address)
     lang = (F.coalesce(F.col("preferred_language"), F.lit("en"))
             if "preferred_language" in r.columns else F.lit("en"))
     extra = ["base_id"] if "base_id" in r.columns else []
