@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from hearthgrid import HK
 from hearthgrid.operators.homes import build_manifests
-from hearthgrid.sources.files import iso_utc, json_text, reference, write_files
+from hearthgrid.sources.files import (iso_utc, json_text, packed_files, reference, text_files,
+                                      write_files)
 
 # The JSON-LD context the documents name.
 CONTEXT_URL = "urn:hearthgrid:context:1.2.0"
@@ -109,12 +110,13 @@ def manifest_documents(homes: DataFrame) -> DataFrame:
                     doc.alias("content"))
 
 
-def export_home_documents(homes: DataFrame, role_assignments: DataFrame, out: str) -> DataFrame:
+def export_home_documents(homes: DataFrame, role_assignments: DataFrame, out: str,
+                          write=write_files) -> DataFrame:
     """Writes the three documents of every home; returns (HK, path, bytes)."""
     latest = latest_home_rows(homes)
     files = (home_documents(latest).unionByName(role_documents(latest, role_assignments))
              .unionByName(manifest_documents(latest)))
-    return write_files(files, out, extra=list(HK))
+    return write(files, out, extra=list(HK))
 
 
 MANIFEST_SCHEMA = (
@@ -129,8 +131,13 @@ def scan_manifests(spark: SparkSession, root: str) -> DataFrame:
     folder, so ``demo`` and legacy folders need no lookup."""
     df = (spark.read.schema(MANIFEST_SCHEMA).option("multiLine", "true")
           .option("recursiveFileLookup", "true").option("pathGlobFilter", "manifest.json")
-          .json(root))
-    path = F.col("_metadata.file_path")
+          .json(root).select("*", F.col("_metadata.file_path").alias("path")))
+    packed = packed_files(spark, root, "manifest.json")
+    if packed is not None:
+        df = df.unionByName(packed.select(
+            F.from_json(F.col("content").cast("string"), MANIFEST_SCHEMA).alias("m"), "path")
+            .select("m.*", "path"))
+    path = F.col("path")
     return df.select(
         F.regexp_extract(path, r"/([^/]+)/([^/]+)/manifest\.json$", 1).alias("tenant_id"),
         F.col("smartHomeId").alias("home_id"), "name", "locality", "country", "latitude",
@@ -138,7 +145,7 @@ def scan_manifests(spark: SparkSession, root: str) -> DataFrame:
         F.col("creationStatus").alias("creation_status"), "tier", "storage",
         F.col("createdAt").alias("created_at"), F.col("updatedAt").alias("updated_at"),
         F.col("ownerSub").alias("owner_sub"), F.col("aboxVersion").alias("abox_version"),
-        path.alias("path"))
+        path)
 
 
 def scan_jsonld(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -149,9 +156,7 @@ def scan_jsonld(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     other values typed literals; nulls give no statement. Documents that
     do not parse are rejected with their path.
     """
-    text = (spark.read.option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.jsonld").text(root, wholetext=True)
-            .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("path")))
+    text = text_files(spark, root, "*.jsonld").withColumnRenamed("value", "text")
     parsed = text.select(
         "path",
         F.from_json("text", "struct<`@graph`:array<map<string,string>>>").alias("g"),
