@@ -26,7 +26,7 @@ def vocabulary_impact(elements: DataFrame, links: DataFrame, old: Release, new:
     it names a domain or range, an end that is an element must be of that
     class or one below it in that release. Null classes are no classes.
     """
-    known = elements.where("node_id is not null").select(*HK, "node_id", "class").distinct()
+    known = elements.where("node_id is not null").select(*HK, "node_id", "class")
     present = [release.classes.select("class", F.lit(True).alias(f"{name}_has")).distinct()
                for name, release in (("old", old), ("new", new))]
     terms = present[0].join(present[1], "class", "full").where("old_has is null or new_has is null")
@@ -39,34 +39,42 @@ def vocabulary_impact(elements: DataFrame, links: DataFrame, old: Release, new:
     def bounds(release: Release, name: str) -> DataFrame:
         """Each predicate with the classes its ends may have."""
         ends = release.properties.select(F.explode(F.array("domain", "range")).alias("ancestor"))
-        members = below(ends, release.classes)
+        members = below(ends, release.classes).withColumn("members", F.array_sort("members"))
         rows = release.properties
         for end in ("domain", "range"):
             rows = rows.join(members.select(F.col("ancestor").alias(end), F.col("members").alias(f"{name}_{end}")),
                              end, "left")
         return rows.select("predicate", f"{name}_domain", f"{name}_range", F.lit(True).alias(f"{name}_has"))
 
-    allowed = bounds(old, "old").join(bounds(new, "new"), "predicate", "full")
+    # Only what the releases judge differently can change: a link is looked
+    # up by those of its ends alone whose allowed classes differ.
+    judged = bounds(old, "old").join(bounds(new, "new"), "predicate", "full").select(
+        "predicate", F.inline(F.array(*[
+            F.struct(F.lit(problem).alias("problem"), before.alias("before"), after.alias("after"))
+            for problem, before, after in (
+                ("property", *[F.when(F.col(f"{name}_has").isNull(), F.array().cast("array<string>"))
+                               for name in ("old", "new")]),
+                ("domain", F.col("old_domain"), F.col("new_domain")),
+                ("range", F.col("old_range"), F.col("new_range")))]))
+    ).where(~F.col("before").eqNullSafe(F.col("after")))
+    edges = links.select(*HK, "source", "target", "predicate").join(
+        F.broadcast(judged.select("predicate", "problem").distinct()), "predicate")
     types = known.groupBy(*HK, "node_id").agg(F.collect_set("class").alias("types"))
-    typed = links.select(*HK, "source", "target", "predicate").distinct().join(
-        F.broadcast(allowed), "predicate")
-    for end in ("source", "target"):
-        typed = typed.join(types.select(*HK, F.col("node_id").alias(end), F.col("types").alias(f"{end}_types")),
-                           [*HK, end], "left")
-
-    def breaks(name: str, end: str, side: str) -> Column:
-        fits = F.arrays_overlap(f"{side}_types", f"{name}_{end}")
-        return F.coalesce(F.col(f"{name}_has") & ~fits, F.lit(False))
-
-    checks = [("property", F.col("old_has").isNull(), F.col("new_has").isNull())]
-    checks += [(end, breaks("old", end, side), breaks("new", end, side))
-               for end, side in (("domain", "source"), ("range", "target"))]
-    changes = F.array(*[F.struct(F.lit(problem).alias("problem"), before.alias("before"), after.alias("after"))
-                        for problem, before, after in checks])
-    moved = typed.select(*HK, "source", "target", "predicate", F.inline(changes)).where("before <> after").select(
-        *HK, F.col("source").alias("subject"), F.col("target").alias("object"), "problem",
-        F.col("predicate").alias("term"), F.when(F.col("after"), "added").otherwise("cleared").alias("change"))
-    return gone.unionByName(moved)
+    end = F.when(F.col("problem") == "domain", F.col("source")).otherwise(F.col("target"))
+    typed = edges.where("problem <> 'property'").withColumn("node_id", end).join(types, [*HK, "node_id"])
+    # No class fits the empty set that stands for an unknown predicate.
+    found = typed.drop("node_id").unionByName(edges.where("problem = 'property'").withColumn(
+        "types", F.array().cast("array<string>")))
+
+    def breaks(side: str) -> Column:
+        return F.coalesce(~F.arrays_overlap("types", side), F.lit(False))
+
+    moved = (found.join(F.broadcast(judged), ["predicate", "problem"])
+             .where(breaks("before") != breaks("after"))
+             .select(*HK, F.col("source").alias("subject"), F.col("target").alias("object"), "problem",
+                     F.col("predicate").alias("term"),
+                     F.when(breaks("after"), "added").otherwise("cleared").alias("change")))
+    return gone.unionByName(moved).distinct()
 
 
 def vocabulary_graph(terms: DataFrame, nodes: DataFrame, links: DataFrame, value_property: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from hearthgrid.plans import statements
+from hearthgrid.plans import statements, vocabulary
 
 
 def shuffled(df, *columns: str) -> int:
@@ -16,3 +16,7 @@ def shuffled(df, *columns: str) -> int:
 
 def test_statements_are_compared_in_one_shuffle(spark, sf0001):
     assert shuffled(statements.diff_graphs(spark, sf0001), "subject", "predicate", "object") == 1
+
+
+def test_copies_of_links_take_no_shuffle_of_their_own(spark, sf0001):
+    assert shuffled(vocabulary.vocabulary_release_impact(spark, sf0001), "source", "target") == 0
