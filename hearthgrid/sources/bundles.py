@@ -1,8 +1,9 @@
 """Home bundles: one ZIP per home with its documents and a metadata member.
 
-Member contents and checksums are built with Spark; only packing and
-unpacking an archive runs in Python, one home or one archive per group,
-never extracting to disk. Unpacking streams each member into a digest,
+Member contents and checksums are built with Spark, as one row per home from
+joins on the home key, so that no document is ever shuffled; only packing and
+unpacking an archive runs in Python, one row at a time, never extracting to
+disk. Unpacking streams each member into a digest,
 keeps the content of the home's documents alone, and rejects absolute or
 ``..`` member paths.
 """
@@ -17,7 +18,7 @@ from hearthgrid.functions import homeid
 from hearthgrid.operators.lifecycle import rewrite_iri
 from hearthgrid.sources import documents as D
 from hearthgrid.sources import graphfiles as GF
-from hearthgrid.sources.files import iso_utc, json_text, write_files
+from hearthgrid.sources.files import iso_utc, json_text, packed_files, write_files
 
 BUNDLE_FORMAT = "1"
 BUNDLE_META = "bundle.json"
@@ -25,28 +26,20 @@ MIN_ABOX_VERSION = [1, 2, 0]
 #: Members whose content is read; of others only a digest is kept.
 DOCUMENTS = (BUNDLE_META, "manifest.json", "home.jsonld", "abox.json", "roles.jsonld")
 
-MEMBER_SCHEMA = "tenant_id string, home_id string, member string, content binary"
+MEMBERS = "array<struct<member:string,digest:string,content:binary>>"
 
 
-def fingerprint(members: DataFrame, group: list[str]) -> DataFrame:
-    """SHA-256 over the sorted ``member:sha256(content)`` pairs of each group,
-    leaving out the bundle metadata member."""
-    pairs = (members.filter(F.col("member") != BUNDLE_META)
-             .select(*group, F.concat_ws(":", "member", "digest").alias("pair")))
-    return pairs.groupBy(*group).agg(
-        F.sha2(F.array_join(F.sort_array(F.collect_list("pair")), "\n"), 256).alias("checksum"))
+def fingerprint(members: Column) -> Column:
+    """SHA-256 over the sorted ``member:digest`` pairs of an archive, leaving
+    out the bundle metadata member."""
+    pairs = F.transform(F.filter(members, lambda m: m["member"] != BUNDLE_META),
+                        lambda m: F.concat_ws(":", m["member"], m["digest"]))
+    return F.sha2(F.array_join(F.sort_array(pairs), "\n"), 256)
 
 
-def _members(homes: DataFrame, nodes: DataFrame, links: DataFrame,
-             role_assignments: DataFrame) -> DataFrame:
-    latest = D.latest_home_rows(homes)
-    docs = (D.home_documents(latest).unionByName(D.role_documents(latest, role_assignments))
-            .unionByName(D.manifest_documents(latest))
-            .unionByName(GF.graph_documents(nodes.join(latest.select(*HK), list(HK), "left_semi"),
-                                            links.join(latest.select(*HK), list(HK),
-                                                       "left_semi"), latest)))
-    return docs.select(*HK, F.regexp_extract("path", r"([^/]+)$", 1).alias("member"),
-                       F.encode("content", "UTF-8").alias("content"))
+def _member(name: Column, content: Column) -> Column:
+    data = F.encode(content, "UTF-8")
+    return F.struct(name.alias("member"), F.sha2(data, 256).alias("digest"), data.alias("content"))
 
 
 def version_array(v: Column) -> Column:
@@ -57,46 +50,54 @@ def version_array(v: Column) -> Column:
 def bundle_members(homes: DataFrame, nodes: DataFrame, links: DataFrame,
                    role_assignments: DataFrame, exported_at, tier: Column | None = None
                    ) -> DataFrame:
-    """(HK, member, content) of every home's bundle, metadata included."""
-    members = _members(homes, nodes, links, role_assignments).cache()
-    sums = fingerprint(members.withColumn("digest", F.sha2("content", 256)), list(HK))
-    tiers = homes.select(*HK, (tier if tier is not None else F.lit(None).cast("string"))
-                         .alias("exported_by_tier")).distinct()
-    meta = (sums.join(tiers, list(HK), "left")
-            .select(*HK, F.lit(BUNDLE_META).alias("member"),
-                    F.encode(json_text(F.lit(BUNDLE_FORMAT).alias("bundleFormat"),
-                                       F.col("home_id").alias("smartHomeId"),
-                                       F.lit(".".join(map(str, MIN_ABOX_VERSION)))
-                                       .alias("aboxVersion"),
-                                       iso_utc(F.lit(exported_at).cast("timestamp"))
-                                       .alias("exportedAt"),
-                                       F.col("exported_by_tier").alias("exportedByTier"),
-                                       F.col("checksum")), "UTF-8").alias("content")))
-    return members.unionByName(meta)
-
-
-def pack(members: DataFrame) -> DataFrame:
-    """(HK, path, content) with one ZIP archive per home."""
+    """(HK, members): the members of every home's bundle, metadata included."""
+    tier = F.lit(None).cast("string") if tier is None else tier
+    latest = D.latest_home_rows(homes.withColumn("exported_by_tier", tier))
+    out = latest.select(*HK, "exported_by_tier")
+    documents = (D.home_documents(latest), D.role_documents(latest, role_assignments),
+                 D.manifest_documents(latest), GF.graph_documents(nodes, links, latest))
+    # All are grouped by home already: these joins move nothing.
+    for k, docs in enumerate(documents):
+        out = out.join(docs.select(*HK, F.substring_index("path", "/", -1).alias(f"name{k}"),
+                                   F.col("content").alias(f"content{k}")), list(HK))
+    members = F.array(*[_member(F.col(f"name{k}"), F.col(f"content{k}")) for k in range(len(documents))])
+    meta = json_text(F.lit(BUNDLE_FORMAT).alias("bundleFormat"), F.col("home_id").alias("smartHomeId"),
+                     F.lit(".".join(map(str, MIN_ABOX_VERSION))).alias("aboxVersion"),
+                     iso_utc(F.lit(exported_at).cast("timestamp")).alias("exportedAt"),
+                     F.col("exported_by_tier").alias("exportedByTier"),
+                     fingerprint(F.col("members")).alias("checksum"))
+    return (out.select(*HK, "exported_by_tier", members.alias("members"))
+            .select(*HK, F.array_append("members", _member(F.lit(BUNDLE_META), meta)).alias("members")))
+
+
+def pack(bundles: DataFrame) -> DataFrame:
+    """(HK, path, content) with one ZIP archive per row of (HK, members)."""
 
     # Defined here so that it is shipped to executors by value.
-    def zip_home(pdf):
+    def zip_homes(batches):
         import io
         import zipfile
 
-        import pandas as pd
+        import pyarrow as pa
 
-        buf = io.BytesIO()
-        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive:
-            for name, data in sorted(zip(pdf["member"], pdf["content"])):
-                info = zipfile.ZipInfo(name, date_time=(2024, 1, 1, 0, 0, 0))
-                info.compress_type = zipfile.ZIP_DEFLATED
-                archive.writestr(info, bytes(data))
-        t, h = pdf["tenant_id"].iloc[0], pdf["home_id"].iloc[0]
-        return pd.DataFrame({"tenant_id": [t], "home_id": [h],
-                             "path": [f"{t}/{h}.zip"], "content": [buf.getvalue()]})
+        def zipped(members):
+            buf = io.BytesIO()
+            with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive:
+                for m in sorted(members, key=lambda m: m["member"]):
+                    info = zipfile.ZipInfo(m["member"], date_time=(2024, 1, 1, 0, 0, 0))
+                    info.compress_type = zipfile.ZIP_DEFLATED
+                    archive.writestr(info, m["content"])
+            return buf.getvalue()
 
-    return members.groupBy(*HK).applyInPandas(
-        zip_home, "tenant_id string, home_id string, path string, content binary")
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("tenant_id", "home_id", "path")),
+                 pa.array([zipped(m.as_py()) for m in batch.column("members")], pa.binary())],
+                ["tenant_id", "home_id", "path", "content"])
+
+    path = F.concat("tenant_id", F.lit("/"), "home_id", F.lit(".zip"))
+    return bundles.select(*HK, path.alias("path"), "members").mapInArrow(
+        zip_homes, "tenant_id string, home_id string, path string, content binary")
 
 
 def export_bundles(homes: DataFrame, nodes: DataFrame, links: DataFrame,
@@ -107,10 +108,14 @@ def export_bundles(homes: DataFrame, nodes: DataFrame, links: DataFrame,
 
 
 def unpack(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(members, rejects) of every ``*.zip`` under ``root``."""
+    """(archives, rejects) of every ``*.zip`` under ``root``, loose or packed:
+    the path, size and members of each archive, and the errors of others."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.zip").load(root)
-             .select("path", F.col("length").alias("bundle_bytes"), "content"))
+             .option("pathGlobFilter", "*.zip").load(root).select("path", "content"))
+    packed = packed_files(spark, root, "*.zip")
+    if packed is not None:
+        files = files.unionByName(packed)
+
     # Defined here so that it is shipped to executors by value.
     def open_archives(batches):
         import hashlib
@@ -118,7 +123,7 @@ def unpack(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
         import zipfile
         import zlib
 
-        import pandas as pd
+        import pyarrow as pa
 
         def member(archive, info):
             """Digest of a member, read in pieces; content of documents."""
@@ -128,32 +133,37 @@ def unpack(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
                     digest.update(piece)
                     if info.filename in DOCUMENTS:
                         kept.append(piece)
-            return digest.hexdigest(), b"".join(kept) if info.filename in DOCUMENTS else None
-
-        for pdf in batches:
-            for path, size, data in zip(pdf["path"], pdf["bundle_bytes"], pdf["content"]):
-                try:
-                    with zipfile.ZipFile(io.BytesIO(data)) as archive:
-                        infos = [i for i in archive.infolist() if not i.is_dir()]
-                        if any(i.filename.startswith("/") or ".." in i.filename.split("/")
-                               for i in infos):
-                            rows = [(path, size, None, None, None, "unsafe member path")]
-                        else:
-                            rows = [(path, size, i.filename, *member(archive, i), None)
-                                    for i in infos]
-                except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, RuntimeError,
-                        NotImplementedError) as exc:
-                    rows = [(path, size, None, None, None, f"not a readable ZIP archive: {exc}")]
-                yield pd.DataFrame(rows, columns=["bundle_path", "bundle_bytes", "member", "digest",
-                                                  "content", "error"])
-
-    opened = files.mapInPandas(
-        open_archives, "bundle_path string, bundle_bytes bigint, member string, digest string, "
-                       "content binary, error string").cache()
-    rejects = (opened.filter(F.col("error").isNotNull())
-               .select("bundle_path", "error").distinct())
-    members = opened.filter(F.col("error").isNull()).drop("error")
-    return members, rejects
+            return {"member": info.filename, "digest": digest.hexdigest(),
+                    "content": b"".join(kept) if info.filename in DOCUMENTS else None}
+
+        def opened(data):
+            """(members, error) of an archive."""
+            try:
+                with zipfile.ZipFile(io.BytesIO(data)) as archive:
+                    infos = [i for i in archive.infolist() if not i.is_dir()]
+                    if any(i.filename.startswith("/") or ".." in i.filename.split("/") for i in infos):
+                        return None, "unsafe member path"
+                    return [member(archive, i) for i in infos], None
+            except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, RuntimeError,
+                    NotImplementedError) as exc:
+                return None, f"not a readable ZIP archive: {exc}"
+
+        kind = pa.list_(pa.struct([("member", pa.string()), ("digest", pa.string()), ("content", pa.binary())]))
+        for batch in batches:
+            # A few archives at a time, as their members are far larger.
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                members, errors = zip(*[opened(data.as_py()) for data in part.column("content")])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("bundle_path"), part.column("bundle_bytes"), pa.array(members, kind),
+                     pa.array(errors, pa.string())], ["bundle_path", "bundle_bytes", "members", "error"])
+
+    archives = files.select(F.col("path").alias("bundle_path"),
+                            F.octet_length("content").cast("bigint").alias("bundle_bytes"),
+                            "content").mapInArrow(
+        open_archives, f"bundle_path string, bundle_bytes bigint, members {MEMBERS}, error string")
+    return (archives.filter("error is null and size(members) > 0").drop("error"),
+            archives.filter("error is not null").select("bundle_path", "error"))
 
 
 META_SCHEMA = ("bundleFormat string, smartHomeId string, aboxVersion string, "
@@ -164,9 +174,11 @@ HOME_DOC_SCHEMA = ("smartHomeId string, country string, postalCode string, stree
 
 
 def _document(member: str) -> Column:
-    """Text of a named member; null for other members, which may be binary,
-    and for bytes that are not UTF-8."""
-    return F.when(F.col("member") == member, F.try_validate_utf8(F.col("content").cast("string")))
+    """Text of a named member; null without one and for bytes that are not
+    UTF-8."""
+    found = F.transform(F.filter("members", lambda m: m["member"] == member),
+                        lambda m: F.try_validate_utf8(m["content"].cast("string")))
+    return F.array_max(found)
 
 
 def validate_bundles(members: DataFrame, unpack_rejects: DataFrame,
@@ -178,20 +190,17 @@ def validate_bundles(members: DataFrame, unpack_rejects: DataFrame,
     and recompute from the home's address and own suffix; the checksum
     matches; the archive fits the exporting tier's import quota.
     """
-    per = members.groupBy("bundle_path", "bundle_bytes").agg(
-        F.max(_document("manifest.json")).alias("manifest"),
-        F.max(_document(BUNDLE_META)).alias("meta"),
-        F.max(_document("home.jsonld")).alias("home"),
-        F.max(_document("abox.json")).alias("graph"))
-    sums = fingerprint(members, ["bundle_path"]).withColumnRenamed("checksum", "computed")
+    per = members.select(
+        "bundle_path", "bundle_bytes", _document("manifest.json").alias("manifest"),
+        _document(BUNDLE_META).alias("meta"), _document("home.jsonld").alias("home"),
+        _document("abox.json").alias("graph"), fingerprint(F.col("members")).alias("computed"))
     meta = F.from_json("meta", META_SCHEMA)
     home = F.from_json("home", HOME_DOC_SCHEMA)
     manifest_id = F.get_json_object("manifest", "$.smartHomeId")
     graph_ok = F.from_json("graph", GF.GRAPH_DOC_SCHEMA.replace(", _corrupt_record string", ""))
     quotas = (tier_quotas.filter(F.col("quota_key") == "maxImportMB")
               .select(F.col("tier").alias("q_tier"), F.col("quota").alias("max_mb")).distinct())
-    v = (per.join(sums, "bundle_path", "left")
-         .select("*", meta.alias("m"), home.alias("h"), graph_ok.alias("g")))
+    v = per.select("*", meta.alias("m"), home.alias("h"), graph_ok.alias("g"))
     own_suffix = homeid.id_suffix_text(F.col("h.smartHomeId")).try_cast("int")
     recomputed = homeid.home_id(F.col("h.country"), F.col("h.postalCode"),
                                 F.col("h.streetName"), F.col("h.streetNumber"), own_suffix)
@@ -232,10 +241,10 @@ def validate_bundles(members: DataFrame, unpack_rejects: DataFrame,
 def imported_homes(members: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Home rows decoded from the home documents of valid bundles."""
     ok = verdicts.filter("valid").select("bundle_path", "tenant_id")
-    docs = (members.filter(F.col("member") == "home.jsonld")
+    docs = (members.select("bundle_path", _document("home.jsonld").alias("home"))
             .join(ok, "bundle_path")
             .select("bundle_path", "tenant_id",
-                    F.from_json(_document("home.jsonld"),
+                    F.from_json("home",
                                 "`@id` string, smartHomeId string, name string, "
                                 "preferredLanguage string, country string, postalCode string, "
                                 "streetName string, streetNumber string, locality string, "
@@ -274,8 +283,8 @@ def imported_graphs(members: DataFrame, loaded: DataFrame) -> tuple[DataFrame, D
     IDs. ``loaded`` has ``bundle_path``, ``tenant_id``, ``incoming_home_id``
     and ``home_id``; IRIs that name the old home name the new one."""
     def documents(member: str, schema: str) -> DataFrame:
-        return (members.filter(F.col("member") == member).join(loaded, "bundle_path")
-                .select(*HK, "incoming_home_id", F.from_json(_document(member), schema).alias("d")))
+        return (members.select("bundle_path", _document(member).alias("text")).join(loaded, "bundle_path")
+                .select(*HK, "incoming_home_id", F.from_json("text", schema).alias("d")))
 
     def moved(rows: DataFrame, *iris: str) -> DataFrame:
         return rows.withColumns({c: rewrite_iri(F.col(c), F.col("incoming_home_id"), F.col("home_id"))

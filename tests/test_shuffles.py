@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from hearthgrid.plans import statements, vocabulary
+from hearthgrid.sources import bundles
+from hearthgrid.sources.tables import Fleet
 
 
 def shuffled(df, *columns: str) -> int:
@@ -20,3 +23,10 @@ def test_statements_are_compared_in_one_shuffle(spark, sf0001):
 
 def test_copies_of_links_take_no_shuffle_of_their_own(spark, sf0001):
     assert shuffled(vocabulary.vocabulary_release_impact(spark, sf0001), "source", "target") == 0
+
+
+def test_documents_are_packed_where_they_are_made(spark, sf0001):
+    f = Fleet(spark, sf0001)
+    at = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    archives = bundles.pack(bundles.bundle_members(f.homes, f.nodes, f.links, f.role_assignments, at))
+    assert shuffled(archives) > 0 and shuffled(archives, "content") == 0
