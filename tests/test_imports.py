@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from hearthgrid.operators import identity as I
 from hearthgrid.operators import lifecycle as L
 from hearthgrid.sources import bundles as B
+from hearthgrid.sources.files import pack_files, write_files
+from hearthgrid.sources.tables import Fleet
 
 from conftest import spark_rows
 
@@ -102,3 +104,16 @@ def test_imported_home_equals_exported_and_binary_members_pass(spark, sf0001, tm
     moved = same.withColumn("home_id", F.lit("FR-00000-NEW1-01"))
     _, _, roles = B.imported_graphs(members, moved)
     assert roles.where("context like '%FR-00000-NEW1-01%'").count() == roles.where("context is not null").count()
+
+
+def test_packed_archives_read_like_loose_ones(spark, sf0001, tmp_path):
+    f = Fleet(spark, sf0001)
+    at = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    archives = B.pack(B.bundle_members(f.homes, f.nodes, f.links, f.role_assignments, at))
+    found = []
+    for write in (write_files, pack_files):
+        out = str(tmp_path / write.__name__)
+        assert write(archives, out).count() > 0
+        verdicts = B.validate_bundles(*B.unpack(spark, out), f.tier_quotas)
+        found.append(spark_rows(verdicts.drop("bundle_path")))
+    assert found[0] and found[0] == found[1]
