@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
+from hearthgrid.operators import catalog
 from hearthgrid.plans import statements, vocabulary
 from hearthgrid.sources import bundles
 from hearthgrid.sources.tables import Fleet
@@ -30,3 +33,10 @@ def test_documents_are_packed_where_they_are_made(spark, sf0001):
     at = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
     archives = bundles.pack(bundles.bundle_members(f.homes, f.nodes, f.links, f.role_assignments, at))
     assert shuffled(archives) > 0 and shuffled(archives, "content") == 0
+
+
+def test_a_common_class_takes_its_many_items_in_several_tasks(spark, sf001):
+    f = Fleet(spark, sf001)
+    lights = f.equipment.where("class = 'Light'")
+    found = catalog.compatible_items(lights, f.catalog_items, f.homes)
+    assert found.select(F.spark_partition_id()).distinct().count() == 4
