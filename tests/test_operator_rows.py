@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from hearthgrid.operators import access, catalog, compliance, designs, graph, homes, identity, roles, statements
+from hearthgrid.sources.tables import Fleet
 
 DAY = [dt.datetime(2024, 1, d) for d in range(1, 12)]
 KEY = "tenant_id string, home_id string, "
@@ -212,3 +213,30 @@ def test_retired_vehicles(spark):
     once = statements.migrate_vehicles(parked)
     assert rows(once, "node_id", "class", "properties") == rows(statements.migrate_vehicles(once), "node_id", "class", "properties") == [
         ("s", "Space", None), ("v", rules.VEHICLE_CLASS, {"a": "1", "vehicleType": kind})]
+
+
+def test_large_and_small_homes_lose_the_same_power(spark, monkeypatch):
+    """A chain that ends in a cycle; only one home is over the limit."""
+    monkeypatch.setattr(catalog, "HOME_ROWS", 12)
+    chain = [("feeds", "meter", "board"), ("hasCircuit", "board", "c1"), ("hasCircuit", "board", "c1"),
+             ("feedsEquipment", "c1", "lamp"), ("feedsEquipment", "c1", "oven"), ("feeds", "c1", "board"),
+             ("locatedIn", "lamp", "kitchen")]
+    homes, key = ["small", "large"], "tenant_id string, home_id string, "
+    more = [("t", "large", "feeds", "spare", f"n{i}") for i in range(5)]
+    links = spark.createDataFrame([("t", h, *link) for h in homes for link in chain] + more,
+                                  key + "predicate string, source string, target string")
+    circuits = spark.createDataFrame([("t", h, "c1") for h in homes], key + "node_id string")
+    equipment = spark.createDataFrame([("t", h, n, p) for h in homes for n, p in [
+        ("lamp", Decimal("7.5")), ("oven", None), ("lamp", Decimal("0.25"))]],
+        key + "node_id string, power_rating decimal(18,6)")
+    power = Decimal("7.75")
+    want = {(h, *row) for h in homes for row in [
+        ("meter", 1, 2, power), ("board", 1, 2, power), ("c1", 0, 2, power)]} | {("large", "spare", 0, 0, None)}
+    result = catalog.outage_impact(links, circuits, equipment)
+    assert {tuple(r)[1:] for r in result.collect()} == want
+
+
+def test_pairs_of_connected_nodes_are_not_moved(spark, monkeypatch, sf0001):
+    monkeypatch.setattr(catalog, "feeds_closure", lambda *_: pytest.fail("paths found by joins"))
+    f = Fleet(spark, sf0001)
+    assert catalog.outage_impact(f.links, f.circuits, f.equipment).count() > 0
