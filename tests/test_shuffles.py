@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from hearthgrid.operators import catalog
 from hearthgrid.plans import statements, vocabulary
 from hearthgrid.sources import bundles
-from hearthgrid.sources.tables import Fleet
+from hearthgrid.sources.snapshots import read_current
+from hearthgrid.sources.tables import Fleet, read_table
 
 
 def shuffled(df, *columns: str) -> int:
@@ -40,3 +41,21 @@ def test_a_common_class_takes_its_many_items_in_several_tasks(spark, sf001):
     lights = f.equipment.where("class = 'Light'")
     found = catalog.compatible_items(lights, f.catalog_items, f.homes)
     assert found.select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_each_tenant_is_exported_with_all_its_tables(spark, sf0001, tmp_path, monkeypatch):
+    f = Fleet(spark, sf0001)
+    tenants = f.homes.select("tenant_id").distinct().orderBy("tenant_id").limit(3)
+    ids = [r.tenant_id for r in tenants.collect()]
+    want = {name: read_table(spark, sf0001, name).where(F.col(column).isin(ids)).count()
+            for name, column in statements.TENANT_TABLES}
+    for case, most in ("small", 1_000_000), ("large", 50):
+        monkeypatch.setattr(statements, "TENANT_ROWS", most)
+        counts = {(r.table_name, r.side): r.n_rows
+                  for r in statements.split_tenants(spark, sf0001, tenants, f"{tmp_path}/{case}").collect()}
+        exported = read_current(spark, f"{tmp_path}/{case}/exported")
+        assert {n: exported.where(F.col(n).isNotNull()).select(f"{n}.*").count() for n in want} == want
+        assert {n: counts[n, "exported"] for n in want} == want
+        files = list((tmp_path / case / "exported").glob("*/tenant_id=*/*.parquet"))
+        assert len(files) == 3 if case == "small" else len(files) > 3
+        assert all(counts[n, "remaining"] == read_table(spark, sf0001, n).count() - want[n] for n in want)
