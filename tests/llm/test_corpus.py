@@ -225,6 +225,26 @@ def test_text_that_one_page_repeats_stays(spark):
     assert got == {1: f"one\n{refrain}\ntwo\n{refrain}", 2: "three"}
 
 
+def test_what_a_host_repeats_is_judged_on_pages_with_articles_too(spark):
+    """Made-up pages: a notice that no markup names, a passage that a few
+    articles quote, and a host that holds versions of one article."""
+    notice, quote, version = (" ".join(words(seed, 18)) for seed in (30, 31, 32))
+    menu = " ".join(words(33, 16))
+    pages, want = [], {}
+    for i in range(24):
+        own = [" ".join(words(100 + i, 30)), " ".join(words(200 + i, 9)), *([quote] if i < 8 else [])]
+        pages.append((i, f"http://a.example/{i}", f"<nav>{menu}</nav><article><p>{own[0]}</p><p>{notice}</p>"
+                      + "".join(f"<p>{p}</p>" for p in own[1:]) + "</article>"))
+        want[i] = "\n".join(own)
+        pages.append((50 + i, f"http://b.example/{i}", f"<article><p>{version}</p><p>{i}</p></article>"))
+        want[50 + i] = f"{version}\n{i}"
+    # No article is marked here; the menu is known from the other pages.
+    pages.append((99, "http://a.example/99", f"<div>{menu}</div><p>{quote}</p><p>unique</p>"))
+    want[99] = f"{quote}\nunique"
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in maintext.main_text(df).collect()} == want
+
+
 @pytest.mark.parametrize("page, text", [
     ("<body class='single has-sidebar'><article class='post comment-open'><p>story</article>", "story"),
     ("<main id=search><p>story</main>", "story"),
@@ -233,6 +253,7 @@ def test_text_that_one_page_repeats_stays(spark):
     ("<article><div><p class=ad>buy</div>one</article>", "one"),
     ("<article><div class='box ad'><p>buy<div>now</div><p>it</div>one</article>", "one"),
     ("<article>one <span class=ad>buy <span>now</span> it</span> two</article>", "one two"),
+    ("<article>one <span class=ad>buy", "one"),
 ])
 def test_marks_leave_out_only_their_own_element(page, text):
     assert "\n".join(b.text for b in maintext.page_blocks(page)) == text
