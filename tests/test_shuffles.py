@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from hearthgrid.operators import catalog
-from hearthgrid.plans import statements, vocabulary
+from hearthgrid.plans import graph, statements, vocabulary
 from hearthgrid.sources import bundles
 from hearthgrid.sources.snapshots import read_current
 from hearthgrid.sources.tables import Fleet, read_table
@@ -21,6 +22,20 @@ def shuffled(df, *columns: str) -> int:
     return sum(set(columns) <= set(re.findall(r"(\w+)#", names)) for names in moved)
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Joins planned as for tables too large to be sent to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_links_are_counted_by_class_after_one_shuffle_of_both_ends(spark, sf0001, large_tables):
+    usage = graph.class_usage_graph(spark, sf0001)
+    assert shuffled(usage, "source", "target") == 1
+    assert shuffled(usage, "node_id", "class") == 2  # one for each end; the second is the first, used again
+
+
 def test_statements_are_compared_in_one_shuffle(spark, sf0001):
     assert shuffled(statements.diff_graphs(spark, sf0001), "subject", "predicate", "object") == 1
 
