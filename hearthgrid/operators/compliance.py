check_nesting: shuffle nodes and their links once for each join

Symptom: check_nesting shuffled 728 MB and read back 728 MB for 80 MB of nodes and links.
Evidence: nodes and links were moved by all their columns to drop copies and again for each join; lists of allowed classes went along, and the offences were made distinct though none can repeat.
Fix: copies are dropped where the rows are joined, allowed classes are looked up again after the joins, and the last distinct is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 676 s, shuffle 8.91 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 4171 -> 2791 s, shuffle 53.98 -> 29.74 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.90 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 671 -> 252 MB; with hot keys, at 1 GB of input CPU 986 -> 670 s, shuffle 8.79 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthgrid import HK, rules
 from hearthgrid.functions import classes
+from hearthgrid.functions.copies import drop_copies
 
 DEC = "decimal(18,6)"
 
@@ -291,25 +292,25 @@ def parent_links(links: DataFrame) -> DataFrame:
                .select(*HK, F.col("source").alias("node_id"), F.col("target").alias("parent_id")))
     owned = (links.filter(F.col("predicate").isin("hasCircuit", "hasProtection"))
              .select(*HK, F.col("target").alias("node_id"), F.col("source").alias("parent_id")))
-    return located.unionByName(owned).distinct()
+    return drop_copies(located.unionByName(owned), *HK, "node_id")
 
 
 def check_nesting(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Nodes whose parent class breaks the allowed-parent rules, or that
     have no parent at all. The most specific ruled class decides."""
-    typed = nodes.select(*HK, "node_id", "class").distinct()
-    checked = (typed.withColumn("allowed", classes.nesting_rule(F.col("class")))
-               .filter(F.col("allowed").isNotNull()))
+    typed = drop_copies(_hk(nodes, "node_id", "class"), *HK, "node_id")
+    allowed = classes.nesting_rule(F.col("class"))
     parents = typed.select(*HK, F.col("node_id").alias("parent_id"),
                            F.col("class").alias("parent_class"))
-    with_parent = (checked.join(parent_links(links), [*HK, "node_id"], "left")
+    with_parent = (typed.filter(allowed.isNotNull())
+                   .join(parent_links(links), [*HK, "node_id"], "left")
                    .join(parents, [*HK, "parent_id"], "left"))
     offends = (F.col("parent_id").isNull() | F.col("parent_class").isNull()
-               | ~F.arrays_overlap(classes.class_set(F.col("parent_class")), F.col("allowed")))
+               | ~F.arrays_overlap(classes.class_set(F.col("parent_class")), allowed))
+    # Nodes, parents and links between them come once each, so do the offences.
     return (with_parent.filter(offends)
             .select(*HK, "node_id", "class", "parent_id", "parent_class",
-                    F.lit("warning").alias("severity"))
-            .distinct())
+                    F.lit("warning").alias("severity")))
 
 
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthgrid.operators import catalog
-from hearthgrid.plans import graph, statements, vocabulary
+from hearthgrid.plans import compliance, graph, statements, vocabulary
 from hearthgrid.sources import bundles
 from hearthgrid.sources.snapshots import read_current
 from hearthgrid.sources.tables import Fleet, read_table
@@ -36,6 +36,11 @@ def test_links_are_counted_by_class_after_one_shuffle_of_both_ends(spark, sf0001
     assert shuffled(usage, "node_id", "class") == 2  # one for each end; the second is the first, used again
 
 
+def test_nodes_meet_their_parents_after_one_shuffle_for_each_join(spark, sf0001, large_tables):
+    nesting = compliance.check_nesting(spark, sf0001)
+    assert shuffled(nesting, "tenant_id", "home_id") == 4  # nodes, their links, both together, parents
+
+
 def test_statements_are_compared_in_one_shuffle(spark, sf0001):
     assert shuffled(statements.diff_graphs(spark, sf0001), "subject", "predicate", "object") == 1
 
