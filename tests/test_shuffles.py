@@ -41,6 +41,10 @@ def test_nodes_meet_their_parents_after_one_shuffle_for_each_join(spark, sf0001,
     assert shuffled(nesting, "tenant_id", "home_id") == 4  # nodes, their links, both together, parents
 
 
+def test_equipment_stays_with_its_space(spark, sf0001, large_tables):
+    assert shuffled(graph.spatial_paths(spark, sf0001), "equipment_id") == 0
+
+
 def test_statements_are_compared_in_one_shuffle(spark, sf0001):
     assert shuffled(statements.diff_graphs(spark, sf0001), "subject", "predicate", "object") == 1
 
